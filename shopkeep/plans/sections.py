@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopkeep.operators.sections import product_sections, section_names, sectioned_purchases
+from shopkeep.operators.sections import co_buyers, product_sections, section_names, sectioned_purchases
 from shopkeep.schema import PRICE_CAP
 from shopkeep.sources.tables import Shop
 
@@ -159,31 +159,14 @@ def co_purchase_sections(spark: SparkSession, folder: str) -> DataFrame:
     before the shuffle by pair.
     """
     shop = Shop(spark, folder)
-    per_user = (
+    user_sections = (
         shop.purchases.select("user_id", "product_id")
         .join(product_sections(shop.products), "product_id")
         .filter(F.col("section_id").isNotNull())
         .select("user_id", "section_id")
         .distinct()
-        .groupBy("user_id")
-        .agg(F.array_sort(F.collect_list("section_id")).alias("s"))
-    )
-    pairs = per_user.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(0), F.size("s") - 1),
-                    lambda i: F.transform(
-                        F.slice("s", i + 2, F.size("s")),
-                        lambda b: F.struct(F.element_at("s", i + 1).alias("a"), b.alias("b")),
-                    ),
-                )
-            )
-        ).alias("p")
-    )
-    return pairs.groupBy(F.col("p.a").alias("section_a"), F.col("p.b").alias("section_b")).agg(
-        F.count(F.lit(1)).alias("customers")
     )
+    return co_buyers(user_sections)
 
 
 def order_units_per_section(spark: SparkSession, folder: str) -> DataFrame:
