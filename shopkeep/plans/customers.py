@@ -306,3 +306,91 @@ def users_purchases_value_report(spark: SparkSession, folder: str) -> DataFrame:
             (F.col("buyer") == F.col("user_id")) & (F.col("buyer_hi") == F.col("user_id")), F.lit(False)
         ).alias("linked_to_buyer"),
     )
+
+# Oracle SQL (DuckDB, tables as views under their names) stating what each report returns.
+
+ACTIVE_IDS = "SELECT id FROM users WHERE id IS NOT NULL GROUP BY id HAVING NOT bool_or(coalesce(is_deleted, false))"
+
+CUSTOMER_PURCHASE_PROFILE_SQL = """
+SELECT u.id AS user_id, count(DISTINCT p.id) AS purchases,
+       count(DISTINCT p.product_id) AS distinct_products,
+       count(DISTINCT p.pickup_point_id) AS distinct_pickup_points
+FROM (SELECT DISTINCT id FROM users WHERE id IS NOT NULL) u
+LEFT JOIN purchases p ON p.user_id = u.id
+GROUP BY u.id
+"""
+
+CUSTOMERS_WITHOUT_PURCHASES_SQL = """
+SELECT u.id AS user_id, EXISTS (SELECT 1 FROM bank_cards b WHERE b.user_id = u.id) AS has_card
+FROM (SELECT DISTINCT id FROM users WHERE id IS NOT NULL) u
+WHERE NOT EXISTS (SELECT 1 FROM purchases p WHERE p.user_id = u.id)
+  AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.user_id = u.id)
+"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = """
+WITH u AS (SELECT DISTINCT id FROM users WHERE id IS NOT NULL),
+o AS (SELECT user_id, count(DISTINCT id) AS orders, min(created_at) AS f, max(created_at) AS l
+      FROM shop_orders GROUP BY user_id),
+ol AS (SELECT h.user_id, count(*) AS lines, sum(op.total) AS units
+       FROM (SELECT DISTINCT id, user_id FROM shop_orders) h
+       JOIN orders_products op ON op.order_id = h.id GROUP BY h.user_id),
+pu AS (SELECT user_id, count(DISTINCT id) AS n FROM purchases GROUP BY user_id),
+r AS (SELECT reviewing_user_id AS user_id, count(*) AS n FROM reviews GROUP BY 1),
+c AS (SELECT DISTINCT user_id FROM bank_cards)
+SELECT u.id AS user_id, coalesce(o.orders, 0) AS orders, coalesce(ol.lines, 0) AS order_lines,
+       CAST(coalesce(ol.units, 0) AS BIGINT) AS units, coalesce(pu.n, 0) AS purchases,
+       coalesce(r.n, 0) AS reviews, c.user_id IS NOT NULL AS has_card,
+       o.f AS first_order_at, o.l AS last_order_at
+FROM u LEFT JOIN o ON o.user_id = u.id LEFT JOIN ol ON ol.user_id = u.id
+LEFT JOIN pu ON pu.user_id = u.id LEFT JOIN r ON r.user_id = u.id LEFT JOIN c ON c.user_id = u.id
+"""
+
+DELETED_USER_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT id FROM users WHERE is_deleted AND id IS NOT NULL)
+SELECT d.id AS user_id,
+       (SELECT count(DISTINCT o.id) FROM shop_orders o WHERE o.user_id = d.id) AS orders,
+       (SELECT count(DISTINCT p.id) FROM purchases p WHERE p.user_id = d.id) AS purchases,
+       (SELECT count(*) FROM reviews r WHERE r.reviewing_user_id = d.id) AS reviews,
+       (SELECT max(o.created_at) FROM shop_orders o WHERE o.user_id = d.id) AS last_order_at
+FROM d
+"""
+
+EXPIRED_CARDS_OF_ACTIVE_USERS_SQL = f"""
+SELECT b.user_id, b.bank_card_number, b.expiration_date FROM bank_cards b
+WHERE b.expiration_date < DATE '2025-01-01' AND b.user_id IN ({ACTIVE_IDS})
+"""
+
+REPEAT_PURCHASES_SQL = """
+SELECT user_id, product_id, count(DISTINCT id) AS purchases, count(DISTINCT pickup_point_id) AS pickup_points
+FROM purchases GROUP BY user_id, product_id HAVING count(DISTINCT id) >= 2
+"""
+
+PICKUP_POINT_LOAD_SQL = """
+SELECT pp.id AS pickup_point_id, count(DISTINCT p.id) AS purchases, count(DISTINCT p.user_id) AS buyers
+FROM (SELECT DISTINCT id FROM pickup_points WHERE id IS NOT NULL) pp
+LEFT JOIN purchases p ON p.pickup_point_id = pp.id
+GROUP BY pp.id
+"""
+
+PURCHASE_LINKS_MISMATCH_SQL = """
+SELECT 'other_user' AS category, count(*) AS rows FROM users_purchases up
+WHERE EXISTS (SELECT 1 FROM purchases p WHERE p.id = up.purchase_id AND p.user_id <> up.user_id)
+UNION ALL
+SELECT 'unknown_purchase', count(*) FROM users_purchases up
+WHERE NOT EXISTS (SELECT 1 FROM purchases p WHERE p.id = up.purchase_id)
+UNION ALL
+SELECT 'unlinked_purchase', count(DISTINCT p.id) FROM purchases p
+WHERE NOT EXISTS (SELECT 1 FROM users_purchases up WHERE up.purchase_id = p.id)
+"""
+
+DUPLICATE_CUSTOMER_ACCOUNTS_ASCII_SQL = """
+WITH e AS (SELECT DISTINCT lower(email) AS v, id FROM users WHERE id IS NOT NULL AND email IS NOT NULL),
+p AS (SELECT DISTINCT phone AS v, id FROM users WHERE id IS NOT NULL AND phone IS NOT NULL),
+pairs AS (
+  SELECT a.id AS a, b.id AS b, true AS se, false AS sp FROM e a JOIN e b ON a.v = b.v AND a.id < b.id
+  UNION ALL
+  SELECT a.id, b.id, false, true FROM p a JOIN p b ON a.v = b.v AND a.id < b.id
+)
+SELECT a AS user_id_a, b AS user_id_b, bool_or(se) AS shared_email, bool_or(sp) AS shared_phone
+FROM pairs GROUP BY a, b
+"""

@@ -280,3 +280,52 @@ def integrity_audit(spark: SparkSession, folder: str, out: str | None = None) ->
     all_violations(shop).write.mode("error").parquet(f"{out}/violations")
     written = spark.read.parquet(f"{out}/violations")
     return written.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+
+# Oracle SQL (DuckDB, tables as views under their names) stating what each check returns.
+
+CHECK_PRICE_CAP_SQL = """
+SELECT id, name, price, catalog_id FROM products WHERE price > 30000.00
+"""
+
+CHECK_SECTION_PRICE_CAP_SQL = """
+SELECT id, name, price, catalog_id FROM products WHERE catalog_id = 5 AND price > 30000.00
+"""
+
+CHECK_AUDIT_TIME_ORDER_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE updated_at < created_at) AS updated_before_created, "
+    f"count(*) FILTER (WHERE updated_at IS NULL) AS missing_updated FROM {t}"
+    for t in AUDITED
+)
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{lk.child_table}' AS child_table, '{lk.child_column}' AS child_column, "
+    f"'{lk.parent_table}' AS parent_table, count(*) AS orphan_rows, "
+    f"count(DISTINCT c.{lk.child_column}) AS orphan_values FROM {lk.child_table} c "
+    f"WHERE c.{lk.child_column} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {lk.parent_table} p WHERE p.{lk.parent_column} = c.{lk.child_column})"
+    for lk in LINKS
+)
+
+CHECK_AS_WRITTEN_ORDER_REFS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{lk.child_column}' AS child_column, '{lk.parent_table}.{lk.parent_column}' AS parent_column, "
+    f"count(*) AS orphan_rows, count(DISTINCT c.{lk.child_column}) AS orphan_values FROM {lk.child_table} c "
+    f"WHERE c.{lk.child_column} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {lk.parent_table} p WHERE p.{lk.parent_column} = c.{lk.child_column})"
+    for lk in AS_WRITTEN_ORDER_LINKS
+)
+
+CHECK_REQUIRED_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS null_rows "
+    f"FROM {name}"
+    for name, spec in TABLES.items()
+    for col in spec.required
+)
+
+CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, concat_ws(',', {', '.join(f'CAST({k} AS VARCHAR)' for k in spec.key)}) "
+    f"AS key_value, count(*) AS rows FROM {name} WHERE {' AND '.join(f'{k} IS NOT NULL' for k in spec.key)} "
+    f"GROUP BY {', '.join(spec.key)} HAVING count(*) >= 2 "
+    f"UNION ALL SELECT '{name}', NULL, count(*) FROM {name} "
+    f"WHERE {' OR '.join(f'{k} IS NULL' for k in spec.key)} HAVING count(*) > 0"
+    for name, spec in TABLES.items()
+)

@@ -163,3 +163,11 @@ def assign_missing_ids(spark: SparkSession, folder: str, out: str | None = None)
     numbered = changes.assign_ids(users, "id", high_water=read_high_water(spark, f"{out}/users")).checkpoint()
     store_with_high_water(numbered.drop("assigned"), f"{out}/users", "id")
     return numbered.select("id", "email", "phone", "assigned")
+
+# Oracle SQL (DuckDB, tables as views under their names) stating what the price correction returns.
+
+APPLY_PRICE_UPDATES_SQL = """
+SELECT id, CASE WHEN price > 30000.00 THEN 30000.00 ELSE price END AS price,
+       CASE WHEN price > 30000.00 THEN TIMESTAMP '2025-01-01 00:00:00' ELSE updated_at END AS updated_at
+FROM products
+"""

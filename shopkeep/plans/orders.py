@@ -71,3 +71,32 @@ def orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(month.alias("month"))
         .agg(F.countDistinct("id").alias("orders"), F.countDistinct("user_id").alias("customers"))
     )
+
+# Oracle SQL (DuckDB, tables as views under their names) stating what each report returns.
+
+ORDER_TOTALS_SQL = """
+SELECT h.id AS order_id, h.user_id, count(op.order_id) AS lines,
+       CAST(coalesce(sum(op.total), 0) AS BIGINT) AS units
+FROM (SELECT DISTINCT id, user_id FROM shop_orders WHERE id IS NOT NULL) h
+LEFT JOIN orders_products op ON op.order_id = h.id
+GROUP BY h.id, h.user_id
+"""
+
+ORDER_VALUE_PER_USER_SQL = """
+WITH pr AS (SELECT id, min(price) AS price FROM products WHERE id IS NOT NULL AND price IS NOT NULL
+            GROUP BY id HAVING count(DISTINCT price) = 1),
+h AS (SELECT DISTINCT * FROM shop_orders),
+l AS (SELECT h.user_id, op.order_id, op.total, pr.price FROM orders_products op
+      JOIN h ON h.id = op.order_id LEFT JOIN pr ON pr.id = op.product_id)
+SELECT user_id, count(DISTINCT order_id) AS orders,
+       CAST(coalesce(sum(CASE WHEN total IS NOT NULL AND price IS NOT NULL
+                              THEN CAST(total AS DECIMAL(20, 0)) * price END), 0) AS DECIMAL(38, 2)) AS value,
+       count(*) FILTER (WHERE total IS NULL OR price IS NULL) AS unpriced_lines
+FROM l GROUP BY user_id
+"""
+
+ORDERS_PER_MONTH_SQL = """
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(DISTINCT id) AS orders,
+       count(DISTINCT user_id) AS customers
+FROM (SELECT DISTINCT * FROM shop_orders) WHERE created_at IS NOT NULL GROUP BY 1
+"""

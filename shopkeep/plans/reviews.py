@@ -36,3 +36,22 @@ def reviews_by_buyers(spark: SparkSession, folder: str) -> DataFrame:
         F.col("for_product_id").alias("product_id"),
         F.coalesce("verified", F.lit(False)).alias("verified"),
     )
+
+# Oracle SQL (DuckDB, tables as views under their names) stating what each report returns.
+# The character class is Unicode's White_Space set.
+
+PRODUCT_REVIEW_SUMMARY_SQL = r"""
+SELECT for_product_id AS product_id, count(*) AS reviews, count(DISTINCT reviewing_user_id) AS reviewers,
+       count(*) FILTER (WHERE body IS NULL OR regexp_full_match(body,
+         '[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*'))
+         AS blank_reviews,
+       max(created_at) AS last_review_at
+FROM reviews GROUP BY for_product_id
+"""
+
+REVIEWS_BY_BUYERS_SQL = """
+SELECT r.id AS review_id, r.reviewing_user_id AS user_id, r.for_product_id AS product_id,
+       EXISTS (SELECT 1 FROM purchases p
+               WHERE p.user_id = r.reviewing_user_id AND p.product_id = r.for_product_id) AS verified
+FROM reviews r
+"""

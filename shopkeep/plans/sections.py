@@ -190,3 +190,95 @@ def order_units_per_section(spark: SparkSession, folder: str) -> DataFrame:
         F.col("lines").cast("bigint"),
         F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
     )
+
+# Oracle SQL (DuckDB, tables as views under their names) stating what each report returns.
+
+SECTION_SALES_SUMMARY_SQL = """
+WITH joined AS (
+  SELECT p.id, p.user_id, p.pickup_point_id, p.product_id, s.catalog_id AS section_id
+  FROM (SELECT DISTINCT * FROM purchases) p
+  JOIN (SELECT DISTINCT id, catalog_id FROM products) s ON s.id = p.product_id
+)
+SELECT j.section_id, c.name AS section, count(*) AS purchases,
+       count(DISTINCT j.user_id) AS buyers, count(DISTINCT j.product_id) AS products
+FROM joined j LEFT JOIN catalogs c ON c.id = j.section_id
+GROUP BY j.section_id, c.name
+"""
+
+FAVOURITE_SECTION_PER_USER_SQL = """
+WITH joined AS (
+  SELECT p.id, p.user_id, p.pickup_point_id, p.product_id, s.catalog_id AS section_id
+  FROM (SELECT DISTINCT * FROM purchases) p
+  JOIN (SELECT DISTINCT id, catalog_id FROM products) s ON s.id = p.product_id
+),
+counts AS (SELECT user_id, section_id, count(*) AS n FROM joined WHERE section_id IS NOT NULL GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, section_id) AS rn,
+         sum(n) OVER (PARTITION BY user_id) AS total
+  FROM counts
+)
+SELECT user_id, section_id, n AS purchases, n / total AS share FROM ranked WHERE rn = 1
+"""
+
+TOP_PRODUCTS_PER_SECTION_SQL = """
+WITH joined AS (
+  SELECT p.id, p.user_id, p.pickup_point_id, p.product_id, s.catalog_id AS section_id
+  FROM (SELECT DISTINCT * FROM purchases) p
+  JOIN (SELECT DISTINCT id, catalog_id FROM products) s ON s.id = p.product_id
+),
+counts AS (SELECT section_id, product_id, count(*) AS purchases FROM joined
+           WHERE section_id IS NOT NULL GROUP BY 1, 2)
+SELECT section_id, CAST(rank AS INTEGER) AS rank, product_id, purchases FROM (
+  SELECT *, row_number() OVER (PARTITION BY section_id ORDER BY purchases DESC, product_id) AS rank
+  FROM counts
+) WHERE rank <= 10
+"""
+
+SECTION_CATALOG_COUNTS_SQL = """
+SELECT c.id AS section_id, c.name AS section,
+       (SELECT count(DISTINCT p.id) FROM products p WHERE p.catalog_id = c.id) AS products
+FROM catalogs c
+"""
+
+SECTION_PRICE_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT catalog_id, id, price FROM products WHERE id IS NOT NULL)
+SELECT d.catalog_id AS section_id, c.name AS section,
+       count(DISTINCT d.id) AS products,
+       count(DISTINCT CASE WHEN d.price IS NOT NULL THEN d.id END) AS priced,
+       min(d.price) AS min_price, max(d.price) AS max_price,
+       CAST(avg(d.price) AS DOUBLE) AS avg_price,
+       count(DISTINCT CASE WHEN d.price > 30000.00 THEN d.id END) AS above_cap
+FROM d LEFT JOIN catalogs c ON c.id = d.catalog_id
+GROUP BY d.catalog_id, c.name
+"""
+
+ORPHAN_SECTION_PRODUCTS_SQL = """
+WITH o AS (
+  SELECT DISTINCT catalog_id, id FROM products
+  WHERE id IS NOT NULL AND catalog_id IS NOT NULL
+    AND catalog_id NOT IN (SELECT id FROM catalogs WHERE id IS NOT NULL)
+)
+SELECT o.catalog_id, count(DISTINCT o.id) AS products, count(DISTINCT pu.id) AS purchases
+FROM o LEFT JOIN purchases pu ON pu.product_id = o.id
+GROUP BY o.catalog_id
+"""
+
+CO_PURCHASE_SECTIONS_SQL = """
+WITH us AS (
+  SELECT DISTINCT p.user_id, s.catalog_id AS sec
+  FROM purchases p JOIN products s ON s.id = p.product_id
+  WHERE s.catalog_id IS NOT NULL
+)
+SELECT a.sec AS section_a, b.sec AS section_b, count(*) AS customers
+FROM us a JOIN us b ON a.user_id = b.user_id AND a.sec < b.sec
+GROUP BY 1, 2
+"""
+
+ORDER_UNITS_PER_SECTION_SQL = """
+WITH s AS (SELECT DISTINCT id, catalog_id FROM products)
+SELECT s.catalog_id AS section_id, c.name AS section, count(*) AS lines,
+       CAST(coalesce(sum(op.total), 0) AS BIGINT) AS units
+FROM orders_products op JOIN s ON s.id = op.product_id
+LEFT JOIN catalogs c ON c.id = s.catalog_id
+GROUP BY s.catalog_id, c.name
+"""

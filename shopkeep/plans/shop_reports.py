@@ -200,3 +200,46 @@ def section_preferences(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases per customer and catalog section, the analysis the shop set out to do."""
     shop = Shop(spark, folder)
     return section_preferences_of(shop.purchases, shop.products, shop.catalogs)
+
+# Oracle SQL (DuckDB, tables as views under their names) stating what each report returns.
+
+USERS_ABOVE_ID_SQL = """
+SELECT id, firstname || ' ' || lastname AS name FROM users WHERE id > 30
+"""
+
+PURCHASES_MATCHING_SECTION_ID_SQL = """
+SELECT min(product_id) AS product_id FROM purchases
+WHERE user_id = 13 AND product_id IN (SELECT id FROM catalogs WHERE id = 14)
+GROUP BY user_id
+"""
+
+PURCHASES_IN_SECTION_SQL = """
+SELECT p.id AS purchase_id, p.product_id FROM purchases p
+WHERE p.user_id = 13
+  AND EXISTS (SELECT 1 FROM products pr WHERE pr.id = p.product_id AND pr.catalog_id = 14)
+"""
+
+SECTION_PURCHASES_SQL = """
+SELECT p.id AS purchase_id, p.user_id, p.product_id FROM purchases p
+WHERE EXISTS (SELECT 1 FROM products pr WHERE pr.id = p.product_id AND pr.catalog_id = 14)
+"""
+
+PRODUCTS_LABELLED_WITH_SECTION_SQL = """
+SELECT p.name AS product, p.price, c.name AS section FROM products p JOIN catalogs c ON c.id = 5
+"""
+
+PRODUCTS_IN_SECTION_SQL = """
+SELECT p.name AS product, p.price, c.name AS section
+FROM products p JOIN catalogs c ON c.id = 5 AND p.catalog_id = 5
+"""
+
+SECTION_PREFERENCES_SQL = """
+WITH joined AS (
+  SELECT p.id, p.user_id, p.pickup_point_id, p.product_id, s.catalog_id AS section_id
+  FROM (SELECT DISTINCT * FROM purchases) p
+  JOIN (SELECT DISTINCT id, catalog_id FROM products) s ON s.id = p.product_id
+)
+SELECT j.user_id, j.section_id, c.name AS section, count(*) AS purchases
+FROM joined j LEFT JOIN catalogs c ON c.id = j.section_id
+GROUP BY j.user_id, j.section_id, c.name
+"""

@@ -77,3 +77,39 @@ def waiting_demand_out_of_stock(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce("has_stock_rows", F.lit(False)).alias("has_stock_rows"),
         )
     )
+
+# Oracle SQL (DuckDB, tables as views under their names) stating what each report returns.
+
+STOCK_BY_PRODUCT_SQL = """
+SELECT p.id AS product_id, CAST(coalesce(sum(s.value), 0) AS BIGINT) AS total_stock,
+       count(DISTINCT CASE WHEN s.value > 0 THEN s.storehouse_id END) AS storehouses_with_stock,
+       coalesce(sum(s.value), 0) > 0 AS in_stock
+FROM (SELECT DISTINCT id FROM products WHERE id IS NOT NULL) p
+LEFT JOIN storehouses_products s ON s.product_id = p.id
+GROUP BY p.id
+"""
+
+STOCK_PER_STOREHOUSE_SQL = """
+SELECT storehouse_id, count(DISTINCT CASE WHEN value > 0 THEN product_id END) AS products,
+       CAST(coalesce(sum(value), 0) AS BIGINT) AS units, count(*) FILTER (WHERE value = 0) AS empty_rows
+FROM storehouses_products WHERE storehouse_id IS NOT NULL GROUP BY storehouse_id
+"""
+
+RESTOCK_NOTIFICATIONS_SQL = """
+WITH st AS (SELECT product_id, CAST(coalesce(sum(value), 0) AS BIGINT) AS total
+            FROM storehouses_products GROUP BY product_id)
+SELECT DISTINCT w.user_id, w.product_id, st.total AS total_stock
+FROM waiting_list w JOIN st ON st.product_id = w.product_id
+WHERE st.total > 0
+  AND w.user_id IN (SELECT id FROM users WHERE id IS NOT NULL GROUP BY id
+                    HAVING NOT bool_or(coalesce(is_deleted, false)))
+"""
+
+WAITING_DEMAND_OUT_OF_STOCK_SQL = """
+WITH st AS (SELECT product_id, coalesce(sum(value), 0) AS total FROM storehouses_products GROUP BY product_id)
+SELECT w.product_id, count(DISTINCT w.user_id) AS waiting_customers,
+       bool_or(st.product_id IS NOT NULL) AS has_stock_rows
+FROM waiting_list w LEFT JOIN st ON st.product_id = w.product_id
+WHERE st.product_id IS NULL OR st.total = 0
+GROUP BY w.product_id
+"""

@@ -91,3 +91,13 @@ def restart_interrupted_load(
     """Load purchases in id-range batches, resumable after a stop; return the stored table."""
     out = out or fresh_folder(spark, "restart_interrupted_load")
     return batches.restartable_load(Shop(spark, folder).purchases, out, "id", parts)
+
+# Oracle SQL (DuckDB, tables as views under their names) for the stored results.
+
+STORED_PURCHASES_SQL = """
+SELECT id, user_id, pickup_point_id, product_id FROM purchases
+"""
+
+DISTINCT_PURCHASES_SQL = """
+SELECT DISTINCT id, user_id, pickup_point_id, product_id FROM purchases
+"""

@@ -237,3 +237,13 @@ def stream_orders_per_day(spark: SparkSession, folder: str, out: str | None = No
     """Orders and ordering customers per day from a stream of orders that may arrive late."""
     out = out or fresh_folder(spark, "stream_orders_per_day")
     return orders_per_day_stream(table_stream(spark, folder, "shop_orders", glob), out)
+
+# Oracle SQL (DuckDB, tables as views under their names): what the streams hold once the whole table arrived.
+
+STREAM_PURCHASE_INGEST_SQL = """
+SELECT DISTINCT id, user_id, pickup_point_id, product_id FROM purchases
+"""
+
+STREAM_PRICE_CAP_GUARD_SQL = """
+SELECT id, name, price, catalog_id FROM products WHERE price IS NULL OR price <= 30000.00
+"""
