@@ -132,18 +132,15 @@ def products_labelled_with_section(
     """The shop's second view as written: every product labelled with section 5's name.
 
     The view's join names only the section, so each product pairs with every
-    catalogs row of that id. Expressed as an equi-join of each product to the
-    section id, with the section's rows (at most the rows holding one id)
-    broadcast, rather than as a nested-loop product.
+    catalogs row of that id. Those rows (the rows holding one section id)
+    are looked up once and attached to each product as a literal list, so
+    the plan is a projection of products, with no join.
     """
     shop = Shop(spark, folder)
-    section = shop.catalogs.filter(F.col("id") == section_id).select(
-        F.col("id").alias("label_id"), F.col("name").alias("section")
-    )
-    return (
-        shop.products.withColumn("label_id", F.lit(section_id).cast("bigint"))
-        .join(F.broadcast(section), "label_id")
-        .select(F.col("name").alias("product"), "price", "section")
+    names = [r["name"] for r in shop.catalogs.filter(F.col("id") == section_id).select("name").collect()]
+    labels = F.array(*[F.lit(n).cast("string") for n in names]) if names else F.array().cast("array<string>")
+    return shop.products.select(
+        F.col("name").alias("product"), "price", F.explode(labels).alias("section")
     )
 
 
