@@ -57,7 +57,8 @@ def cascade_delete(
     remaining row does; a child row goes when one of its references equals
     a removed key of that parent column. Child rows that were orphans
     before stay. Returns every affected table with a boolean ``_gone``
-    column, checkpointed.
+    column; tables that others refer to are checkpointed, since their
+    removed keys and their own report both read them.
     """
     spark = tables[start].sparkSession
     shared_root(spark)
@@ -82,7 +83,8 @@ def cascade_delete(
                 hits.append(F.coalesce(F.col(marker), F.lit(False)))
             gone = reduce(lambda a, b: a | b, hits, F.lit(False))
             flagged = df.withColumn(GONE, gone).select(*tables[name].columns, GONE)
-        flagged = flagged.checkpoint()
+        if any(lk.parent_table == name for lk in links):
+            flagged = flagged.checkpoint()
         outcome[name] = flagged
         for link in links:
             if link.parent_table != name:
@@ -94,22 +96,20 @@ def cascade_delete(
     return outcome
 
 
-def write_outcome(outcome: Mapping[str, DataFrame], out: str) -> DataFrame:
-    """Write each table's remaining rows to ``out``/<table> and report rows before and after."""
-    parts = []
+def write_outcome(outcome: Mapping[str, DataFrame], out: str, inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Write each table's remaining rows to ``out``/<table> and report rows before and after.
+
+    Row counts come from the Parquet footers of ``inputs`` (the tables as
+    read) and of the written files, so reporting reads no rows.
+    """
+    spark = next(iter(outcome.values())).sparkSession
+    report = []
     for name, flagged in outcome.items():
         flagged.filter(~F.col(GONE)).drop(GONE).write.mode("error").parquet(f"{out}/{name}")
-        parts.append(
-            flagged.agg(
-                F.count(F.lit(1)).alias("rows_before"),
-                F.sum((~F.col(GONE)).cast("bigint")).alias("rows_after"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                "rows_before",
-                F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        before = inputs[name].count()
+        after = spark.read.parquet(f"{out}/{name}").count()
+        report.append((name, before, after))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
 
 
 def cascade_update(

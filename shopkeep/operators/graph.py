@@ -35,22 +35,22 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
         seen = labels.select(F.col("node").alias("dst"), F.col("component").alias("c"))
         best = e.join(seen, "dst").groupBy(F.col("src").alias("node")).agg(F.min("c").alias("c"))
         step = labels.join(best, "node", "left").select(
-            "node", F.least("component", F.coalesce("c", "component")).alias("component")
+            "node",
+            F.col("component").alias("before"),
+            F.least("component", F.coalesce("c", "component")).alias("component"),
         )
         hop = step.select(F.col("node").alias("component"), F.col("component").alias("up"))
         jumped = (
             step.join(hop, "component", "left")
-            .select("node", F.least("component", F.coalesce("up", "component")).alias("component"))
+            .select(
+                "node",
+                F.least("component", F.coalesce("up", "component")).alias("component"),
+                "before",
+            )
+            .withColumn("moved", F.col("component") != F.col("before"))
             .checkpoint()
         )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "component")
+        if jumped.filter("moved").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")

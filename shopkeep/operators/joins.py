@@ -1,0 +1,21 @@
+"""Broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a hand-chosen broadcast may carry; beyond it the
+# join is left to adaptive execution, which measures the side at run time.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(side: DataFrame, source: DataFrame | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``side`` marked for broadcast when ``source`` (default: ``side``) has at most ``limit`` rows.
+
+    ``source`` is the stored table ``side`` is derived from; a Parquet
+    table's row count comes from its file footers, so the check reads no
+    rows. Derived sides never hold more rows than their source table.
+    """
+    rows = (source if source is not None else side).count()
+    return F.broadcast(side) if rows <= limit else side

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopkeep.operators.joins import bounded_broadcast
+
 
 def product_sections(products: DataFrame) -> DataFrame:
     """Distinct (product_id, section_id) pairs; a product filed twice keeps both sections."""
@@ -25,16 +27,17 @@ def sectioned_purchases(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def section_names(catalogs: DataFrame) -> DataFrame:
-    """One (section_id, section) row per section id, broadcast to every join.
+    """One (section_id, section) row per section id.
 
-    The shop's section list is a fixed, small catalog (one row per section),
-    so broadcasting it never grows with purchases or products.
+    The section list is the shop's small, fixed catalog; it is broadcast to
+    every join once its row count is checked.
     """
-    return F.broadcast(
+    names = (
         catalogs.filter(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("section_id"))
         .agg(F.min("name").alias("section"))
     )
+    return bounded_broadcast(names, catalogs)
 
 
 def ordered_pairs(values: str) -> Column:

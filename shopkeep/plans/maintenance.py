@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.operators import changes
+from shopkeep.operators.joins import bounded_broadcast
 from shopkeep.schema import AS_WRITTEN_ORDER_LINKS, LINKS, PRICE_CAP
 from shopkeep.session import fresh_folder
 from shopkeep.sources.batches import read_high_water, store_with_high_water
@@ -38,7 +39,7 @@ def cascade_delete_users(spark: SparkSession, folder: str, out: str | None = Non
     tables["users"] = users
     outcome = changes.cascade_delete(tables, LINKS, "users", F.col("_d"))
     outcome["users"] = outcome["users"].drop("_d")
-    return changes.write_outcome(outcome, out or fresh_folder(spark, "cascade_delete_users"))
+    return changes.write_outcome(outcome, out or fresh_folder(spark, "cascade_delete_users"), _tables(shop, names))
 
 
 def cascade_delete_products(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -49,14 +50,14 @@ def cascade_delete_products(spark: SparkSession, folder: str, out: str | None =
     sections = shop.catalogs.filter(F.col("id").isNotNull()).select(
         F.col("id").alias("catalog_id"), F.lit(True).alias("_known")
     ).distinct()
-    products = shop.products.join(F.broadcast(sections), "catalog_id", "left").select(
+    products = shop.products.join(bounded_broadcast(sections, shop.catalogs), "catalog_id", "left").select(
         *shop.products.columns, "_known"
     )
     tables = _tables(shop, names)
     tables["products"] = products
     outcome = changes.cascade_delete(tables, LINKS, "products", F.col("_known").isNull())
     outcome["products"] = outcome["products"].drop("_known")
-    return changes.write_outcome(outcome, out or fresh_folder(spark, "cascade_delete_products"))
+    return changes.write_outcome(outcome, out or fresh_folder(spark, "cascade_delete_products"), _tables(shop, names))
 
 
 def cascade_delete_pickup_points(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ def cascade_delete_pickup_points(spark: SparkSession, folder: str, out: str | No
     shop = Shop(spark, folder)
     tables = _tables(shop, ["pickup_points", "purchases", "users_purchases"])
     outcome = changes.cascade_delete(tables, LINKS, "pickup_points", F.col("phone").isNull())
-    return changes.write_outcome(outcome, out or fresh_folder(spark, "cascade_delete_pickup_points"))
+    return changes.write_outcome(outcome, out or fresh_folder(spark, "cascade_delete_pickup_points"), tables)
 
 
 def cascade_delete_as_written(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -83,7 +84,8 @@ def cascade_delete_as_written(spark: SparkSession, folder: str, out: str | None
     tables = {"shop_orders": orders, "orders_products": shop.orders_products}
     outcome = changes.cascade_delete(tables, AS_WRITTEN_ORDER_LINKS, "shop_orders", F.col("_d"))
     outcome["shop_orders"] = outcome["shop_orders"].drop("_d")
-    return changes.write_outcome(outcome, out or fresh_folder(spark, "cascade_delete_as_written"))
+    inputs = {"shop_orders": shop.shop_orders, "orders_products": shop.orders_products}
+    return changes.write_outcome(outcome, out or fresh_folder(spark, "cascade_delete_as_written"), inputs)
 
 
 def renumber(

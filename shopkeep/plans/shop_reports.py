@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.functions.text import full_name, shop_text
+from shopkeep.operators.joins import bounded_broadcast
 from shopkeep.operators.sections import section_names, sectioned_purchases
 from shopkeep.sources.tables import Shop
 
@@ -152,7 +153,7 @@ def products_in_section(spark: SparkSession, folder: str, section_id: int = KIDS
     )
     return (
         shop.products.filter(F.col("catalog_id") == section_id)
-        .join(F.broadcast(section), "catalog_id")
+        .join(bounded_broadcast(section, shop.catalogs), "catalog_id")
         .select(F.col("name").alias("product"), "price", "section")
     )
 

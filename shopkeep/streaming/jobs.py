@@ -146,9 +146,10 @@ def _latest_before(batch: DataFrame, carried) -> DataFrame:
     """Add ``latest_before``: the latest ``created_at`` read before each row, in stored order.
 
     Stored order is file order (modification time, path) then row position.
-    Rows are cut into blocks of bounded size; a small window over the block
-    maxima gives each block the latest time before it, and a window inside
-    each block finishes the prefix, so no task holds more than one block.
+    Rows are cut into blocks of bounded size; a window over the block maxima
+    (one row per block) gives each block the latest time before it, and a
+    window inside each block finishes the prefix, so no task holds more
+    than one block of rows.
     """
     keyed = batch.withColumn("_blk", F.floor(F.col("_row") / BLOCK_ROWS))
     file_order = [F.col("_mtime"), F.col("_file")]
@@ -158,7 +159,7 @@ def _latest_before(batch: DataFrame, carried) -> DataFrame:
     inside = Window.partitionBy("_file", "_blk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     return (
         keyed.withColumn("_before_in", F.max("created_at").over(inside))
-        .join(F.broadcast(blocks), ["_mtime", "_file", "_blk"])
+        .join(blocks, ["_mtime", "_file", "_blk"])
         .withColumn(
             "latest_before",
             F.greatest(F.lit(carried).cast("timestamp_ntz"), F.col("_before_blk"), F.col("_before_in")),
