@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopkeep.functions.text import full_name, shop_text
+from shopkeep.functions.labels import CARDHOLDER_LABELS, SECTION_VIEW_LABELS, labelled
+from shopkeep.functions.text import full_name
 from shopkeep.operators.joins import bounded_broadcast
+from shopkeep.operators.sets import union_distinct
 from shopkeep.operators.sections import section_names, sectioned_purchases
 from shopkeep.sources.tables import Shop
 
@@ -158,6 +160,16 @@ def products_in_section(spark: SparkSession, folder: str, section_id: int = KIDS
     )
 
 
+def cardholders_labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """The cardholder report under the headings the shop's query shows."""
+    return labelled(cardholders(spark, folder), CARDHOLDER_LABELS)
+
+
+def products_in_section_labelled(spark: SparkSession, folder: str, section_id: int = KIDS_GOODS) -> DataFrame:
+    """Products of section 5 under the headings of the shop's second view."""
+    return labelled(products_in_section(spark, folder, section_id), SECTION_VIEW_LABELS)
+
+
 def names_and_issuers_of(users: DataFrame, cards: DataFrame) -> DataFrame:
     """Distinct name pairs stacked with distinct (issuer, payment system) pairs.
 
@@ -166,12 +178,7 @@ def names_and_issuers_of(users: DataFrame, cards: DataFrame) -> DataFrame:
     member so reruns agree. Partial aggregation collapses repeated pairs
     before the shuffle.
     """
-    pairs = users.select("firstname", "lastname").union(cards.select("emitter", "payment_system"))
-    return (
-        pairs.groupBy(shop_text("firstname").alias("k1"), shop_text("lastname").alias("k2"))
-        .agg(F.min(F.struct("firstname", "lastname")).alias("p"))
-        .select("p.firstname", "p.lastname")
-    )
+    return union_distinct(users.select("firstname", "lastname"), cards.select("emitter", "payment_system"))
 
 
 def names_and_issuers(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,3 +141,22 @@ def test_view_shows_rows_appended_after_it_was_defined(spark, workdir):
     more = spark.createDataFrame([(41, "C", "D")], "id bigint, firstname string, lastname string")
     spark.table(table).limit(0).unionByName(more, allowMissingColumns=True).write.mode("append").insertInto(table)
     assert sorted(r.id for r in spark.table("above_30_test").collect()) == [40, 41]
+
+
+def test_labels_with_dots_and_spaces_read_back(spark, workdir):
+    from shopkeep.functions.labels import label_column
+
+    folder = write_shop(spark, workdir, catalogs=[{"id": 5, "name": "Kids"}],
+                        products=[{"id": 1, "name": "pram", "catalog_id": 5, "price": 10}])
+    df = shop_reports.products_in_section_labelled(spark, folder)
+    assert df.columns == ["Товар", "Цена (руб.)", "Раздел"]
+    assert df.select(label_column("Цена (руб.)")).first()[0] == decimal.Decimal("10.00")
+
+
+def test_union_distinct_without_text_columns(spark):
+    from shopkeep.operators.sets import union_distinct
+
+    a = spark.createDataFrame([(1, None), (1, None), (2, 3)], "x bigint, y bigint")
+    b = spark.createDataFrame([(2, 3), (None, None), (None, None)], "p bigint, q bigint")
+    got = sorted(union_distinct(a, b).collect(), key=lambda r: (r.x is None, r.x or 0))
+    assert [tuple(r) for r in got] == [(1, None), (2, 3), (None, None)]
