@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopkeep.operators.sections import product_sections
 from shopkeep.sources.tables import Shop
 
 
@@ -72,6 +73,80 @@ def orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.countDistinct("id").alias("orders"), F.countDistinct("user_id").alias("customers"))
     )
 
+def section_orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered lines and units per catalog section and calendar month of the order line.
+
+    Lines are summed per (product, month) first, so a best seller becomes
+    one row per task before the shuffle, then attached to its sections.
+    Lines of unknown products are left out; a NULL section is its own group.
+    """
+    shop = Shop(spark, folder)
+    month = F.trunc(F.to_date("created_at"), "month")
+    per_product = (
+        shop.orders_products.filter(F.col("created_at").isNotNull())
+        .groupBy("product_id", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("units"))
+    )
+    return (
+        per_product.join(product_sections(shop.products), "product_id")
+        .groupBy("section_id", "month")
+        .agg(F.sum("lines").cast("bigint").alias("lines"), F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"))
+    )
+
+
+RECENCY_DAY = "2025-01-01"  # recency is counted in days before this day
+
+
+QUARTILE_ACCURACY = 10_000  # rank error of the quartile cut points, 1/accuracy of the customers
+
+
+def customer_order_segments(spark: SparkSession, folder: str, as_of: str = RECENCY_DAY) -> DataFrame:
+    """Recency, frequency and money per ordering customer, each placed in a quartile (1 = best).
+
+    Recency is days from the customer's last order to ``as_of``; frequency
+    is distinct orders; money is the priced order value (as in the order
+    value report). Quartile cut points come from one distributed
+    approximate-percentile aggregation (three numbers per measure reach the
+    driver), so no task ever sorts all customers.
+    """
+    values = order_value_per_user(spark, folder)
+    shop = Shop(spark, folder)
+    last = shop.shop_orders.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.max("created_at").alias("last_order_at")
+    )
+    base = values.join(last, "user_id").select(
+        "user_id",
+        F.datediff(F.lit(as_of).cast("date"), F.to_date("last_order_at")).alias("recency_days"),
+        F.col("orders").alias("frequency"),
+        F.col("value").alias("money"),
+    )
+    quarters = [0.25, 0.5, 0.75]
+    cuts = base.agg(
+        *[F.percentile_approx(c, quarters, QUARTILE_ACCURACY).alias(c) for c in ("recency_days", "frequency", "money")]
+    ).first()
+
+    def low_is_best(col: str) -> F.Column:
+        c1, c2, c3 = cuts[col] or (None, None, None)
+        return (
+            F.when(F.col(col) <= F.lit(c1), 1).when(F.col(col) <= F.lit(c2), 2)
+            .when(F.col(col) <= F.lit(c3), 3).otherwise(4)
+        )
+
+    def high_is_best(col: str) -> F.Column:
+        c1, c2, c3 = cuts[col] or (None, None, None)
+        return (
+            F.when(F.col(col) >= F.lit(c3), 1).when(F.col(col) >= F.lit(c2), 2)
+            .when(F.col(col) >= F.lit(c1), 3).otherwise(4)
+        )
+
+    return base.select(
+        "*",
+        low_is_best("recency_days").alias("recency_quartile"),
+        high_is_best("frequency").alias("frequency_quartile"),
+        high_is_best("money").alias("money_quartile"),
+    )
+
+
 # Oracle SQL (DuckDB, tables as views under their names) stating what each report returns.
 
 ORDER_TOTALS_SQL = """
@@ -100,3 +175,12 @@ SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(DISTINCT id
        count(DISTINCT user_id) AS customers
 FROM (SELECT DISTINCT * FROM shop_orders) WHERE created_at IS NOT NULL GROUP BY 1
 """
+
+SECTION_ORDERS_PER_MONTH_SQL = """
+WITH s AS (SELECT DISTINCT id, catalog_id FROM products)
+SELECT s.catalog_id AS section_id, CAST(date_trunc('month', op.created_at) AS DATE) AS month,
+       count(*) AS lines, CAST(coalesce(sum(op.total), 0) AS BIGINT) AS units
+FROM orders_products op JOIN s ON s.id = op.product_id
+WHERE op.created_at IS NOT NULL
+GROUP BY 1, 2
+"""

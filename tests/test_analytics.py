@@ -122,3 +122,18 @@ def test_recommendations_beat_popularity_on_held_out_purchases(spark, data_root)
     # the learned weight is at least as good as the best sellers, and far better than chance
     assert hits >= 0.97 * baseline, (hits, baseline, n)
     assert hits / n > 3 * 3 / sections_seen
+
+
+def test_order_segments_quartiles_follow_the_measures(spark, data_root):
+    from shopkeep.plans import orders
+
+    rows = orders.customer_order_segments(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert rows
+    for r in rows:
+        assert 1 <= r.recency_quartile <= 4 and 1 <= r.frequency_quartile <= 4 and 1 <= r.money_quartile <= 4
+    by_q = {}
+    for r in rows:
+        by_q.setdefault(r.money_quartile, []).append(r.money)
+    assert max(by_q[4]) <= min(by_q[1])
+    sizes = sorted(len(v) for v in by_q.values())
+    assert sizes[0] >= 0.15 * len(rows)

@@ -35,6 +35,7 @@ CASES = [
     (orders.order_totals, orders.ORDER_TOTALS_SQL),
     (orders.order_value_per_user, orders.ORDER_VALUE_PER_USER_SQL),
     (orders.orders_per_month, orders.ORDERS_PER_MONTH_SQL),
+    (orders.section_orders_per_month, orders.SECTION_ORDERS_PER_MONTH_SQL),
     (stock.stock_by_product, stock.STOCK_BY_PRODUCT_SQL),
     (stock.stock_per_storehouse, stock.STOCK_PER_STOREHOUSE_SQL),
     (stock.restock_notifications, stock.RESTOCK_NOTIFICATIONS_SQL),
