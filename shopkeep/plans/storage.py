@@ -82,7 +82,7 @@ def incremental_purchase_append(spark: SparkSession, folder: str, out: str | Non
     purchases = Shop(spark, folder).purchases
     batches.append_new_ids(purchases, out, "id")
     batches.append_new_ids(purchases, out, "id")
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select(*purchases.columns)
 
 
 def restart_interrupted_load(

@@ -74,21 +74,29 @@ def guarded_append(batches: dict[str, DataFrame], violations: DataFrame, work: s
     return found
 
 
-def append_new_ids(batch: DataFrame, table: str, key: str = "id") -> int:
+ID_BLOCK = 1 << 20  # ids per partition folder of an idempotently appended table
+
+
+def append_new_ids(batch: DataFrame, table: str, key: str = "id", block: int = ID_BLOCK) -> int:
     """Append the rows of ``batch`` whose ``key`` is not stored yet; rerunning adds nothing.
 
-    Rows sharing a key inside the batch are copies and are stored once.
-    Returns the number of rows appended.
+    Rows sharing a key inside the batch are copies and are stored once. The
+    table is partitioned by key block (``key`` div ``block``), and only the
+    stored blocks the batch touches are read: the semi-join on the block
+    lets Spark prune the other partition folders at run time. Returns the
+    number of rows appended.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
+    part = f"{key}_block"
+    fresh = batch.dropDuplicates([key]).withColumn(part, F.floor(F.col(key) / F.lit(block)).cast("bigint"))
     if _exists(spark, table):
-        stored = spark.read.parquet(table).select(key)
-        fresh = fresh.join(stored, key, "left_anti")
+        touched = fresh.select(part).distinct()
+        stored = spark.read.parquet(table).select(key, part).join(touched, part, "left_semi")
+        fresh = fresh.join(stored, [part, key], "left_anti")
     staged = fresh.checkpoint()
     n = staged.count()
     if n:
-        staged.write.mode("append").parquet(table)
+        staged.write.mode("append").partitionBy(part).parquet(table)
     return n
 
 
