@@ -58,7 +58,8 @@ def cascade_delete(
     a removed key of that parent column. Child rows that were orphans
     before stay. Returns every affected table with a boolean ``_gone``
     column; tables that others refer to are checkpointed, since their
-    removed keys and their own report both read them.
+    removed keys and their own report both read them. A key is removed when
+    every row holding it is gone: one aggregation per parent column.
     """
     spark = tables[start].sparkSession
     shared_root(spark)
@@ -90,9 +91,13 @@ def cascade_delete(
             if link.parent_table != name:
                 continue
             col = link.parent_column
-            gone_vals = flagged.filter(F.col(GONE) & F.col(col).isNotNull()).select(F.col(col).alias("k")).distinct()
-            kept_vals = flagged.filter(~F.col(GONE)).select(F.col(col).alias("k")).distinct()
-            removed_keys[(name, col)] = gone_vals.join(kept_vals, "k", "left_anti")
+            removed_keys[(name, col)] = (
+                flagged.filter(F.col(col).isNotNull())
+                .groupBy(F.col(col).alias("k"))
+                .agg(F.min(F.col(GONE).cast("int")).alias("_all_gone"))
+                .filter(F.col("_all_gone") == 1)
+                .select("k")
+            )
     return outcome
 
 
