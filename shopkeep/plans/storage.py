@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,6 @@ __all__ = ["read_shop_tables", "publish_tables", "publish_shop_tables", "write_c
 LOAD_BATCHES = 8  # id ranges a restartable purchase load is split into
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def publish_tables(
     spark: SparkSession, inputs: dict[str, DataFrame], database: str, location: str
 ) -> DataFrame:
@@ -29,8 +26,10 @@ def publish_tables(
 
     Rows are stored exactly as given (nothing checked, dropped or merged),
     cast to the declared types; every column stays nullable and carries its
-    comment. Each table lives in ``location``/<table>; rerunning replaces
-    its contents. Returns ``table_name, row_count, column_count``.
+    comment. Each run writes a new version folder under ``location``/<table>
+    and points the catalog table at it, so rerunning replaces the table's
+    contents without touching earlier files. Returns ``table_name,
+    row_count, column_count``.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     parts = []
@@ -39,12 +38,12 @@ def publish_tables(
         typed = df.select(
             *[F.col(c.name).cast(c.spark_type).alias(c.name, metadata={"comment": c.comment}) for c in spec.columns]
         )
-        (
-            typed.write.mode("overwrite")
-            .option("path", f"{location}/{name}")
-            .saveAsTable(f"{database}.{name}")
+        version = f"{location}/{name}/v={uuid.uuid4().hex}"
+        typed.write.mode("error").parquet(version)
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.catalog.createTable(
+            f"{database}.{name}", path=version, source="parquet", schema=spec.schema, description=spec.comment
         )
-        spark.sql(f"COMMENT ON TABLE {database}.{name} IS {_sql_text(spec.comment)}")
         stored = spark.table(f"{database}.{name}")
         parts.append(
             stored.agg(F.count(F.lit(1)).alias("row_count")).select(

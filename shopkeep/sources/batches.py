@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -100,11 +101,51 @@ def append_new_ids(batch: DataFrame, table: str, key: str = "id", block: int = I
     return n
 
 
-def completed_batches(spark: SparkSession, target: str) -> set[int]:
-    path = f"{target}/{LEDGER}"
+def write_attempt(df: DataFrame, root: str, part: str, value: int) -> str:
+    """Write ``df`` as a new attempt of part ``value`` under ``root``; nothing is replaced.
+
+    Each attempt lands in its own folder ``part=value/attempt=<id>``; it
+    counts only once ``commit_attempt`` records it, so a stopped write
+    leaves an attempt no reader sees.
+    """
+    attempt = uuid.uuid4().hex
+    df.write.mode("error").parquet(f"{root}/{part}={value}/attempt={attempt}")
+    return attempt
+
+
+def commit_attempt(spark: SparkSession, root: str, part: str, value: int, attempt: str) -> None:
+    """Record a finished attempt in the ledger of ``root``."""
+    spark.createDataFrame([(int(value), attempt)], f"{part} bigint, attempt string").write.mode("append").parquet(
+        f"{root}/{LEDGER}"
+    )
+
+
+def committed_parts(spark: SparkSession, root: str, part: str) -> set[int]:
+    """Part values with a committed attempt."""
+    path = f"{root}/{LEDGER}"
     if not _exists(spark, path):
         return set()
-    return {r[0] for r in spark.read.parquet(path).select("batch").distinct().collect()}
+    return {r[0] for r in spark.read.parquet(path).select(part).distinct().collect()}
+
+
+def read_committed(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
+    """Rows of one committed attempt per part value (with the ``part`` column), others ignored.
+
+    ``schema`` lists the data columns; the part and attempt folders add the
+    ``part`` and ``attempt`` columns. Attempts of a part hold the same rows,
+    so the latest committed one is taken.
+    """
+    full = T.StructType(schema.fields + [T.StructField(part, T.LongType()), T.StructField("attempt", T.StringType())])
+    ledger_path = f"{root}/{LEDGER}"
+    if not _exists(spark, ledger_path):
+        return spark.createDataFrame([], full)
+    chosen = spark.read.parquet(ledger_path).groupBy(part).agg(F.max("attempt").alias("attempt"))
+    data = spark.read.schema(full).option("basePath", root).parquet(f"{root}/{part}=*/attempt=*")
+    return data.join(F.broadcast(chosen), [part, "attempt"], "left_semi")
+
+
+def completed_batches(spark: SparkSession, target: str) -> set[int]:
+    return committed_parts(spark, target, "batch")
 
 
 def restartable_load(
@@ -114,10 +155,10 @@ def restartable_load(
 
     Batch ``i`` holds keys of the ``i``-th equal-width range between the
     smallest and largest key (rows without a key form a last batch). Each
-    batch is written into its own folder, replacing whatever a stopped run
-    left there, and only then recorded in the ledger; a restart skips
-    recorded batches. The table is read through the ledger, so a batch is
-    visible only once complete. ``stop_after`` stops after that many
+    batch is written as a new attempt folder and then recorded in the
+    ledger; a restart skips recorded batches and writes a fresh attempt for
+    the others, so a batch stopped mid-write is redone and never seen. The
+    table is read through the ledger. ``stop_after`` stops after that many
     batches, as an interruption would.
     """
     spark = source.sparkSession
@@ -135,19 +176,15 @@ def restartable_load(
             part = source.filter((F.col(key) >= start) & (F.col(key) < start + width))
         else:
             part = source.filter(F.col(key).isNull())
-        part.write.mode("overwrite").parquet(f"{target}/batch={i}")
-        spark.createDataFrame([(i, uuid.uuid4().hex)], "batch int, run string").write.mode("append").parquet(
-            f"{target}/{LEDGER}"
-        )
+        attempt = write_attempt(part, target, "batch", i)
+        commit_attempt(spark, target, "batch", i, attempt)
         written += 1
-    return read_completed(spark, target, source.columns)
+    return read_completed(spark, target, source)
 
 
-def read_completed(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    """The rows of every completed batch of a restartable load."""
-    ledger = spark.read.parquet(f"{target}/{LEDGER}").select("batch").distinct()
-    data = spark.read.option("basePath", target).parquet(f"{target}/batch=*")
-    return data.join(F.broadcast(ledger), "batch", "left_semi").select(*columns)
+def read_completed(spark: SparkSession, target: str, source: DataFrame) -> DataFrame:
+    """The rows of every completed batch of a restartable load, in the source's columns."""
+    return read_committed(spark, target, "batch", source.schema).select(*source.columns)
 
 
 def write_clustered(df: DataFrame, cols: list[str], path: str, tie_break: list[str] | None = None) -> None:

@@ -1,23 +1,32 @@
 """Structured Streaming jobs over the shop's tables arriving as files.
 
 Every job keeps its progress in a checkpoint folder and writes its output
-so that a replayed micro-batch replaces, never repeats, what it wrote
-before: either Spark's exactly-once file sink or one folder per batch id
-written in overwrite mode. Stopping and restarting a job with the same
-``out`` folder resumes where it stopped.
+so that a replayed micro-batch never repeats what it wrote before: either
+Spark's exactly-once file sink, or a new attempt folder per batch id that
+counts only once committed to a ledger (readers take one committed attempt
+per batch). Nothing is overwritten or deleted. Stopping and restarting a
+job with the same ``out`` folder resumes where it stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from shopkeep.operators.sections import product_sections, section_names
 from shopkeep.schema import PRICE_CAP, TABLES
 from shopkeep.session import fresh_folder
+from shopkeep.sources.batches import commit_attempt, read_committed, write_attempt
 from shopkeep.sources.tables import Shop
 
+_COUNTS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("section_id", T.LongType()),
+                        T.StructField("purchases", T.LongType())])
+_SEEN = T.StructType([T.StructField("seen", T.TimestampNTZType())])
+_COUNTED = T.StructType([T.StructField("id", T.LongType()), T.StructField("user_id", T.LongType()),
+                         T.StructField("day", T.DateType())])
+_DAILY = T.StructType([T.StructField("day", T.DateType()), T.StructField("orders", T.LongType()),
+                       T.StructField("customers", T.LongType())])
 LATE_DAYS = 60  # an order more than this many days older than the latest seen is too late
 BLOCK_ROWS = 1 << 20  # rows per block when ordering a micro-batch by stored position
 
@@ -67,26 +76,33 @@ def stream_purchase_ingest(spark: SparkSession, folder: str, out: str | None = N
 def price_cap_guard(stream: DataFrame, out: str, cap: str = PRICE_CAP) -> DataFrame:
     """Store streamed products within the price cap; quarantine the rest with the reason.
 
-    Each micro-batch writes its accepted and rejected rows into folders
-    named by its batch id, replaced when a batch is replayed after a stop.
+    One exactly-once file sink writes every row under ``verdict=accepted``
+    or ``verdict=quarantined`` (with its ``reason``); the stored table is
+    the accepted part, read through the sink's commit log.
     """
     limit = F.lit(cap).cast("decimal(11,2)")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        ok = F.col("price").isNull() | (F.col("price") <= limit)
-        batch.filter(ok).write.mode("overwrite").parquet(f"{out}/accepted/batch_id={batch_id}")
-        batch.filter(~ok).withColumn("reason", F.lit(f"price above {cap}")).write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch_id={batch_id}"
-        )
-
+    ok = F.col("price").isNull() | (F.col("price") <= limit)
+    judged = stream.select(
+        "*",
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("quarantined")).alias("verdict"),
+        F.when(ok, F.lit(None).cast("string")).otherwise(F.lit(f"price above {cap}")).alias("reason"),
+    )
     query = (
-        stream.writeStream.foreachBatch(store)
+        judged.writeStream.format("parquet")
+        .partitionBy("verdict")
         .option("checkpointLocation", f"{out}/_checkpoint")
+        .option("path", f"{out}/guarded")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{out}/accepted")
+    stored = stream.sparkSession.read.parquet(f"{out}/guarded")
+    return stored.filter(F.col("verdict") == "accepted").select(*stream.columns)
+
+
+def quarantined(spark: SparkSession, out: str) -> DataFrame:
+    """Products the price guard rejected, with the reason."""
+    return spark.read.parquet(f"{out}/guarded").filter(F.col("verdict") == "quarantined").drop("verdict")
 
 
 def stream_price_cap_guard(spark: SparkSession, folder: str, out: str | None = None,
@@ -102,8 +118,9 @@ def section_preferences_stream(stream: DataFrame, products: DataFrame, catalogs:
     """Keep purchases per (customer, section) current while purchases stream in.
 
     Purchase ids are deduplicated in state, joined to the static product
-    sections and counted; each batch appends the groups it changed under its
-    batch id, and the current table takes every group's latest version.
+    sections and counted; each batch writes the groups it changed as a new
+    attempt under its batch id and commits it, and the current table takes
+    every group's latest committed version.
     """
     counts = (
         stream.dropDuplicates(["id"])
@@ -113,7 +130,8 @@ def section_preferences_stream(stream: DataFrame, products: DataFrame, catalogs:
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        attempt = write_attempt(batch, f"{out}/changes", "batch_id", batch_id)
+        commit_attempt(batch.sparkSession, f"{out}/changes", "batch_id", batch_id, attempt)
 
     query = (
         counts.writeStream.outputMode("update")
@@ -124,7 +142,7 @@ def section_preferences_stream(stream: DataFrame, products: DataFrame, catalogs:
     )
     _run(query)
     spark = stream.sparkSession
-    changes = spark.read.parquet(f"{out}/changes")
+    changes = read_committed(spark, f"{out}/changes", "batch_id", _COUNTS)
     current = changes.groupBy("user_id", "section_id").agg(
         F.max_by("purchases", "batch_id").alias("purchases")
     )
@@ -186,11 +204,8 @@ def orders_per_day_stream(stream: DataFrame, out: str, late_days: int = LATE_DAY
     )
 
     def latest_seen(before_batch: int):
-        try:
-            states = spark.read.parquet(f"{out}/_seen").filter(F.col("batch_id") < before_batch)
-        except AnalysisException:
-            return None
-        return states.agg(F.max("seen")).first()[0]
+        seen = read_committed(spark, f"{out}/seen", "batch_id", _SEEN)
+        return seen.filter(F.col("batch_id") < before_batch).agg(F.max("seen")).first()[0]
 
     def store(batch: DataFrame, batch_id: int) -> None:
         carried = latest_seen(batch_id)
@@ -199,22 +214,22 @@ def orders_per_day_stream(stream: DataFrame, out: str, late_days: int = LATE_DAY
         counted = judged.filter(
             F.col("latest_before").isNull() | (F.col("created_at") >= F.col("latest_before") - late)
         ).select("id", "user_id", F.to_date("created_at").alias("day"))
-        counted.write.mode("overwrite").parquet(f"{out}/counted/batch_id={batch_id}")
+        attempt = write_attempt(counted, f"{out}/counted", "batch_id", batch_id)
+        commit_attempt(spark, f"{out}/counted", "batch_id", batch_id, attempt)
         top = batch.agg(F.max("created_at")).first()[0]
         seen = max([t for t in (carried, top) if t is not None], default=None)
-        spark.createDataFrame([(seen,)], "seen timestamp_ntz").write.mode("overwrite").parquet(
-            f"{out}/_seen/batch_id={batch_id}"
-        )
+        attempt = write_attempt(spark.createDataFrame([(seen,)], _SEEN), f"{out}/seen", "batch_id", batch_id)
+        commit_attempt(spark, f"{out}/seen", "batch_id", batch_id, attempt)
         if seen is None:
             return
         closed_to = F.lit(seen).cast("timestamp_ntz") - late
-        opened = F.lit(carried).cast("timestamp_ntz") - late if carried is not None else None
         day_end = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
         newly = day_end <= closed_to
-        if opened is not None:
-            newly = newly & (day_end > opened)
-        all_counted = spark.read.parquet(f"{out}/counted").filter(F.col("batch_id") <= batch_id)
-        daily(all_counted.filter(newly)).write.mode("overwrite").parquet(f"{out}/days/batch_id={batch_id}")
+        if carried is not None:
+            newly = newly & (day_end > F.lit(carried).cast("timestamp_ntz") - late)
+        so_far = read_committed(spark, f"{out}/counted", "batch_id", _COUNTED).filter(F.col("batch_id") <= batch_id)
+        attempt = write_attempt(daily(so_far.filter(newly)), f"{out}/days", "batch_id", batch_id)
+        commit_attempt(spark, f"{out}/days", "batch_id", batch_id, attempt)
 
     query = (
         positioned.writeStream.foreachBatch(store)
@@ -223,7 +238,12 @@ def orders_per_day_stream(stream: DataFrame, out: str, late_days: int = LATE_DAY
         .start()
     )
     _run(query)
-    return daily(spark.read.parquet(f"{out}/counted"))
+    return daily(read_committed(spark, f"{out}/counted", "batch_id", _COUNTED))
+
+
+def final_days(spark: SparkSession, out: str) -> DataFrame:
+    """Day rows already final while the stream runs, each written once by the batch that closed it."""
+    return read_committed(spark, f"{out}/days", "batch_id", _DAILY).drop("attempt")
 
 
 def daily(counted: DataFrame) -> DataFrame:

@@ -39,9 +39,9 @@ def test_restart_after_stop_equals_one_run(spark, sf001, workdir):
     target = workdir + "/load"
     batches.restartable_load(purchases, target, "id", 6, stop_after=2)
     assert batches.completed_batches(spark, target) == {0, 1}
-    # a stop during a write leaves a half-written batch folder without a ledger entry
-    purchases.limit(5).write.parquet(f"{target}/batch=2")
-    assert batches.read_completed(spark, target, purchases.columns).count() < purchases.count()
+    # a stop during a write leaves a half-written attempt without a ledger entry
+    purchases.limit(5).write.parquet(f"{target}/batch=2/attempt=stopped")
+    assert batches.read_completed(spark, target, purchases).count() < purchases.count()
     done = batches.restartable_load(purchases, target, "id", 6)
     assert rows_of(done) == rows_of(purchases)
 
@@ -76,8 +76,9 @@ def test_publish_twice_replaces_tables(spark, sf001, workdir):
     second = {r.table_name: r.row_count for r in storage.publish_shop_tables(spark, sf001, "shop_pub", workdir + "/p").collect()}
     assert first == second
     assert first["purchases"] == spark.read.parquet(f"{sf001}/purchases.parquet").count()
-    described = spark.sql("DESCRIBE TABLE shop_pub.products").collect()
+    described = spark.sql("DESCRIBE TABLE EXTENDED shop_pub.products").collect()
     assert any(r.col_name == "price" and r.comment for r in described)
+    assert any(r.col_name == "Comment" and r.data_type == "Products on sale" for r in described)
 
 
 def test_reader_refuses_other_layouts(spark, workdir):
@@ -143,8 +144,12 @@ def test_late_orders_judged_row_by_row_in_stored_order(spark, data_root, workdir
     stream = jobs.table_stream(spark, src, "shop_orders", glob="shop_orders-*.parquet", files_per_batch=2)
     got = sorted(tuple(r) for r in jobs.orders_per_day_stream(stream, workdir + "/days").collect())
     assert got == _orders_brute_force(stored_order)
-    final_days = spark.read.parquet(workdir + "/days/days")
-    assert final_days.count() == final_days.select("day").distinct().count()
+    final = jobs.final_days(spark, workdir + "/days")
+    assert final.count() == final.select("day").distinct().count()
+    whole = {r.day: (r.orders, r.customers) for r in jobs.orders_per_day_stream(
+        jobs.table_stream(spark, src, "shop_orders", glob="shop_orders-*.parquet"), workdir + "/days").collect()}
+    for r in final.collect():
+        assert whole[r.day] == (r.orders, r.customers)
 
 
 def test_price_guard_quarantines_with_reason(spark, sf001, workdir):
@@ -154,6 +159,6 @@ def test_price_guard_quarantines_with_reason(spark, sf001, workdir):
     kept = jobs.price_cap_guard(stream, workdir + "/guard")
     want = products.filter("price IS NULL OR price <= 30000.00")
     assert rows_of(kept.select(*products.columns)) == rows_of(want)
-    rejected = spark.read.parquet(workdir + "/guard/quarantine")
+    rejected = jobs.quarantined(spark, workdir + "/guard")
     assert rejected.count() == products.count() - want.count()
     assert rejected.filter(F.col("reason").isNull()).count() == 0
