@@ -21,22 +21,29 @@ def product_review_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reviews_by_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each review marked verified when its author bought the reviewed product."""
+    """Each review marked verified when its author bought the reviewed product.
+
+    Purchases are first cut to the (customer, product) pairs that have a
+    review, a semi-join whose small side Spark can broadcast, so the large
+    purchase table is filtered inside each task before anything shuffles.
+    """
     shop = Shop(spark, folder)
+    pairs = ["reviewing_user_id", "for_product_id"]
+    reviewed = shop.reviews.select(*pairs).distinct()
     bought = (
-        shop.purchases.select(
-            F.col("user_id").alias("reviewing_user_id"), F.col("product_id").alias("for_product_id")
-        )
+        shop.purchases.select(F.col("user_id").alias(pairs[0]), F.col("product_id").alias(pairs[1]))
+        .join(reviewed, pairs, "left_semi")
         .distinct()
         .withColumn("verified", F.lit(True))
     )
-    return shop.reviews.join(bought, ["reviewing_user_id", "for_product_id"], "left").select(
+    return shop.reviews.join(bought, pairs, "left").select(
         F.col("id").alias("review_id"),
         F.col("reviewing_user_id").alias("user_id"),
         F.col("for_product_id").alias("product_id"),
         F.coalesce("verified", F.lit(False)).alias("verified"),
     )
 
+
 # Oracle SQL (DuckDB, tables as views under their names) stating what each report returns.
 # The character class is Unicode's White_Space set.
 
