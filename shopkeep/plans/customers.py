@@ -129,16 +129,29 @@ def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deleted_user_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """What soft-deleted customers still have: orders, purchases, reviews, last order time."""
+    """What soft-deleted customers still have: orders, purchases, reviews, last order time.
+
+    Orders, purchases and reviews are first cut to the deleted customers
+    with a semi-join (the deleted ids are the small side), so only their
+    rows are aggregated.
+    """
     shop = Shop(spark, folder)
-    purchases = shop.purchases.groupBy("user_id").agg(F.countDistinct("id").alias("purchases"))
-    reviews = shop.reviews.groupBy(F.col("reviewing_user_id").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("reviews")
+    deleted = deleted_customer_ids(shop.users)
+    orders = shop.shop_orders.join(deleted, "user_id", "left_semi")
+    purchases = (
+        shop.purchases.join(deleted, "user_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.countDistinct("id").alias("purchases"))
+    )
+    reviews = (
+        shop.reviews.withColumnRenamed("reviewing_user_id", "user_id")
+        .join(deleted, "user_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("reviews"))
     )
     zero = F.lit(0).cast("bigint")
     return (
-        deleted_customer_ids(shop.users)
-        .join(_order_stats(shop.shop_orders), "user_id", "left")
+        deleted.join(_order_stats(orders), "user_id", "left")
         .join(purchases, "user_id", "left")
         .join(reviews, "user_id", "left")
         .select(
