@@ -9,6 +9,7 @@ table; key rules aggregate first and join the few offending keys back.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,3 +147,76 @@ def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_colum
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
         F.count(F.lit(1)).alias("orphan_values"),
     )
+
+
+def _parent_values(tables, links) -> DataFrame:
+    """Distinct non-NULL values of every parent column, tagged ``_pt`` (table) and ``_pc`` (column)."""
+    seen, parts = set(), []
+    for link in links:
+        tag = (link.parent_table, link.parent_column)
+        if tag in seen:
+            continue
+        seen.add(tag)
+        parts.append(
+            tables[link.parent_table]
+            .select(F.lit(tag[0]).alias("_pt"), F.lit(tag[1]).alias("_pc"), F.col(tag[1]).cast("bigint").alias("_v"))
+            .filter(F.col("_v").isNotNull())
+        )
+    return reduce(lambda a, b: a.unionByName(b), parts).distinct()
+
+
+def _child_values(tables, links, row_keys=None) -> DataFrame:
+    parts = []
+    for link in links:
+        cols = [
+            F.lit(link.child_table).alias("child_table"),
+            F.lit(link.child_column).alias("child_column"),
+            F.lit(link.parent_table).alias("_pt"),
+            F.lit(link.parent_column).alias("_pc"),
+            F.col(link.child_column).cast("bigint").alias("_v"),
+        ]
+        if row_keys is not None:
+            cols.append(row_keys[link.child_table].alias("row_key"))
+        parts.append(tables[link.child_table].select(*cols).filter(F.col("_v").isNotNull()))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def link_orphan_rows(tables, links, row_keys) -> DataFrame:
+    """Child rows, over all ``links`` at once, whose reference matches no parent value.
+
+    Every link's child values and every parent column's values are stacked
+    into two tagged tables and compared with a single anti-join, instead of
+    one join per link. Returns ``child_table, child_column, row_key, value``.
+    """
+    orphans = _child_values(tables, links, row_keys).join(_parent_values(tables, links), ["_pt", "_pc", "_v"], "left_anti")
+    return orphans.select("child_table", "child_column", "row_key", F.col("_v").cast("string").alias("value"))
+
+
+def link_orphan_counts(tables, links) -> DataFrame:
+    """Orphan rows and distinct orphan values for every link, zero counts included.
+
+    Child values are counted per link first (a hot value becomes one row per
+    task), then all links meet their parents in one anti-join.
+    """
+    per_value = (
+        _child_values(tables, links)
+        .groupBy("child_table", "child_column", "_pt", "_pc", "_v")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    orphans = per_value.join(_parent_values(tables, links), ["_pt", "_pc", "_v"], "left_anti")
+    counted = orphans.groupBy("child_table", "child_column").agg(
+        F.sum("n").cast("bigint").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values")
+    )
+    spark = next(iter(tables.values())).sparkSession
+    every = spark.createDataFrame(
+        [(lk.child_table, lk.child_column, lk.parent_table, lk.parent_column) for lk in links],
+        "child_table string, child_column string, parent_table string, parent_column string",
+    )
+    return every.join(counted, ["child_table", "child_column"], "left").select(
+        "child_table",
+        "child_column",
+        "parent_table",
+        "parent_column",
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.coalesce("orphan_values", F.lit(0)).cast("bigint").alias("orphan_values"),
+    )

@@ -123,40 +123,23 @@ def check_section_name_prefix(spark: SparkSession, folder: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan child rows and values for each of the fourteen declared links."""
     shop = Shop(spark, folder)
-    parts = []
-    for link in LINKS:
-        counts = checks.orphan_counts(
-            shop.table(link.child_table), link.child_column, shop.table(link.parent_table), link.parent_column
-        )
-        parts.append(
-            counts.select(
-                F.lit(link.child_table).alias("child_table"),
-                F.lit(link.child_column).alias("child_column"),
-                F.lit(link.parent_table).alias("parent_table"),
-                "orphan_rows",
-                "orphan_values",
-            )
-        )
-    return _union(parts)
+    tables = {n: shop.table(n) for n in {lk.child_table for lk in LINKS} | {lk.parent_table for lk in LINKS}}
+    return checks.link_orphan_counts(tables, LINKS).select(
+        "child_table", "child_column", "parent_table", "orphan_rows", "orphan_values"
+    )
 
 
 def check_as_written_order_refs(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines checked against the order-line links exactly as the schema writes them."""
     shop = Shop(spark, folder)
-    parts = []
-    for link in AS_WRITTEN_ORDER_LINKS:
-        counts = checks.orphan_counts(
-            shop.table(link.child_table), link.child_column, shop.table(link.parent_table), link.parent_column
-        )
-        parts.append(
-            counts.select(
-                F.lit(link.child_column).alias("child_column"),
-                F.lit(f"{link.parent_table}.{link.parent_column}").alias("parent_column"),
-                "orphan_rows",
-                "orphan_values",
-            )
-        )
-    return _union(parts)
+    tables = {n: shop.table(n) for n in ("orders_products", "shop_orders", "products")}
+    counts = checks.link_orphan_counts(tables, AS_WRITTEN_ORDER_LINKS)
+    return counts.select(
+        "child_column",
+        F.concat_ws(".", "parent_table", "parent_column").alias("parent_column"),
+        "orphan_rows",
+        "orphan_values",
+    )
 
 
 def over_cap(products: DataFrame, cap: str = PRICE_CAP) -> DataFrame:
@@ -246,17 +229,16 @@ def all_violations(shop: Shop) -> DataFrame:
             F.col("id").cast("string").alias("row_key"),
         )
     )
-    for link in LINKS:
-        child = shop.table(link.child_table)
-        orphans = checks.orphan_rows(child, link.child_column, shop.table(link.parent_table), link.parent_column)
-        parts.append(
-            orphans.select(
-                F.lit(link.child_table).alias("table_name"),
-                F.lit("foreign_key").alias("rule"),
-                F.lit(link.child_column).alias("column_name"),
-                _row_key(link.child_table).alias("row_key"),
-            )
+    tables = {n: shop.table(n) for n in TABLES}
+    row_keys = {n: _row_key(n) for n in TABLES}
+    parts.append(
+        checks.link_orphan_rows(tables, LINKS, row_keys).select(
+            F.col("child_table").alias("table_name"),
+            F.lit("foreign_key").alias("rule"),
+            F.col("child_column").alias("column_name"),
+            "row_key",
         )
+    )
     parts.append(
         over_section_cap(shop.products).select(
             F.lit("products").alias("table_name"),
