@@ -18,9 +18,6 @@ CARDHOLDER_LABELS = {
     "expiration_date": "Bank Card Expiration Date",
 }
 
-# Headings of the shop's first view (customers above an id), by report column.
-CUSTOMER_VIEW_LABELS = {"id": "id", "name": "Name"}
-
 # Headings of the shop's second view (products of a section), by report column:
 # product, price in roubles, section.
 SECTION_VIEW_LABELS = {"product": "Товар", "price": "Цена (руб.)", "section": "Раздел"}

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from shopkeep.functions.text import shop_text
 from shopkeep.schema import PRICE_CAP, Table
 
-VIOLATION_FIELDS = ("rule", "column_name", "row_key", "value")
-
-
 @dataclass(frozen=True)
 class RowRule:
     """A rule judged on one row: ``broken`` is true when the row breaks it."""
@@ -135,20 +132,6 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
     return child.filter(F.col(column).isNotNull()).join(values, column, "left_anti")
 
 
-def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """``orphan_rows`` and ``orphan_values`` of one link, in a single row.
-
-    Child values are counted first (a hot value becomes one row), so the
-    anti-join only sees distinct values.
-    """
-    per_value = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    values = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    return per_value.join(values, column, "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count(F.lit(1)).alias("orphan_values"),
-    )
-
-
 def _parent_values(tables, links) -> DataFrame:
     """Distinct non-NULL values of every parent column, tagged ``_pt`` (table) and ``_pc`` (column)."""
     seen, parts = set(), []

@@ -396,6 +396,7 @@ SELECT 'unlinked_purchase', count(DISTINCT p.id) FROM purchases p
 WHERE NOT EXISTS (SELECT 1 FROM users_purchases up WHERE up.purchase_id = p.id)
 """
 
+# Exact where emails differ only in case; accent variants would need the shop's collation.
 DUPLICATE_CUSTOMER_ACCOUNTS_ASCII_SQL = """
 WITH e AS (SELECT DISTINCT lower(email) AS v, id FROM users WHERE id IS NOT NULL AND email IS NOT NULL),
 p AS (SELECT DISTINCT phone AS v, id FROM users WHERE id IS NOT NULL AND phone IS NOT NULL),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shopkeep.operators import checks
 from shopkeep.plans import integrity, loads
-from shopkeep.schema import TABLES
+from shopkeep.schema import TABLES, Link
 from tests.shopdata import write_shop
 
 
@@ -53,8 +53,12 @@ def test_links_against_non_unique_parent_column(spark):
     parent = spark.createDataFrame([(10, 7), (11, 7)], "id bigint, user_id bigint")
     orphans = checks.orphan_rows(child, "order_id", parent, "user_id").collect()
     assert [r.id for r in orphans] == [2]
-    counts = checks.orphan_counts(child, "order_id", parent, "user_id").first()
+    link = Link("orders_products", "order_id", "shop_orders", "user_id")
+    tables = {"orders_products": child, "shop_orders": parent}
+    counts = checks.link_orphan_counts(tables, [link]).first()
     assert (counts.orphan_rows, counts.orphan_values) == (1, 1)
+    rows = checks.link_orphan_rows(tables, [link], {"orders_products": F.col("id").cast("string")}).collect()
+    assert [(r.row_key, r.value) for r in rows] == [("2", "8")]
 
 
 def test_price_guard_as_written_and_as_meant(spark, workdir):

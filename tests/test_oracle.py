@@ -32,6 +32,7 @@ CASES = [
     (customers.repeat_purchases, customers.REPEAT_PURCHASES_SQL),
     (customers.pickup_point_load, customers.PICKUP_POINT_LOAD_SQL),
     (customers.purchase_links_mismatch, customers.PURCHASE_LINKS_MISMATCH_SQL),
+    (customers.duplicate_customer_accounts, customers.DUPLICATE_CUSTOMER_ACCOUNTS_ASCII_SQL),
     (orders.order_totals, orders.ORDER_TOTALS_SQL),
     (orders.order_value_per_user, orders.ORDER_VALUE_PER_USER_SQL),
     (orders.orders_per_month, orders.ORDERS_PER_MONTH_SQL),
