@@ -173,3 +173,22 @@ def test_price_correction_writes_a_new_table(spark, workdir):
     got = sorted((r.id, str(r.price), r.updated_at) for r in maintenance.apply_price_updates(spark, folder, out=out).collect())
     assert got == [(1, "30000.00", datetime.datetime(2025, 1, 1)), (2, "None", datetime.datetime(2024, 1, 1))]
     assert os.path.exists(out + "/products")
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.just(0), st.integers(1, 50)), min_size=1, max_size=25),
+    st.integers(1, 6),
+    st.integers(0, 60),
+)
+def test_ids_unique_and_consecutive_under_any_partitioning(spark, ids, parts, high_water):
+    rows = [(v, f"row{i}") for i, v in enumerate(ids)]
+    df = spark.createDataFrame(rows, "id bigint, email string").repartition(parts)
+    out = changes.assign_ids(df, "id", high_water=high_water).collect()
+    explicit = [v for v in ids if v not in (None, 0)]
+    fresh = sorted(r.id for r in out if r.assigned)
+    base = max(explicit + [high_water])
+    assert fresh == list(range(base + 1, base + 1 + len(fresh)))
+    assert len(fresh) == sum(1 for v in ids if v in (None, 0))
+    assert sorted(r.id for r in out if not r.assigned) == sorted(explicit)
+    assert len(out) == len(ids)

@@ -52,3 +52,38 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_top_k_is_cut_before_the_shuffle(spark, data_root):
     plan = plan_of(sections.top_products_per_section(spark, os.path.join(data_root, "sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def _bracket_groups(text: str) -> int:
+    depth, groups = 0, 0
+    for ch in text:
+        if ch == "[":
+            if depth == 0:
+                groups += 1
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+    return groups
+
+
+def window_arguments(plan: str) -> list[str]:
+    lines = plan.splitlines()
+    return [lines[i + 2] for i, line in enumerate(lines)
+            if line.rstrip().endswith(") Window") and i + 2 < len(lines) and lines[i + 2].startswith("Arguments:")]
+
+
+def test_window_detector_sees_a_global_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    bad = spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    good = spark.range(5).withColumn("r", F.row_number().over(Window.partitionBy("id").orderBy("id")))
+    assert [_bracket_groups(a) for a in window_arguments(plan_of(bad))] == [2]
+    assert [_bracket_groups(a) for a in window_arguments(plan_of(good))] == [3]
+
+
+@pytest.mark.parametrize("query", REPORTS, ids=[q.__name__ for q in REPORTS])
+def test_no_window_over_a_whole_table(spark, data_root, query):
+    plan = plan_of(query(spark, os.path.join(data_root, "sf0.001")))
+    for arguments in window_arguments(plan):
+        assert _bracket_groups(arguments) == 3, arguments
