@@ -192,3 +192,76 @@ def test_ids_unique_and_consecutive_under_any_partitioning(spark, ids, parts, hi
     assert len(fresh) == sum(1 for v in ids if v in (None, 0))
     assert sorted(r.id for r in out if not r.assigned) == sorted(explicit)
     assert len(out) == len(ids)
+
+
+def _brute_force_cascade(tables, links, start, doomed_rows):
+    """Row-by-row cascade: a child row goes when its reference equals a key that only removed rows held."""
+    gone = {name: [False] * len(rows) for name, rows in tables.items()}
+    gone[start] = [doomed_rows(r) for r in tables[start]]
+    changed = True
+    while changed:
+        changed = False
+        for lk in links:
+            if lk.child_table not in tables or lk.parent_table not in tables:
+                continue
+            prow = tables[lk.parent_table]
+            kept = {r[lk.parent_column] for r, g in zip(prow, gone[lk.parent_table]) if not g}
+            removed = {r[lk.parent_column] for r, g in zip(prow, gone[lk.parent_table]) if g} - kept - {None}
+            for i, r in enumerate(tables[lk.child_table]):
+                if not gone[lk.child_table][i] and r[lk.child_column] in removed:
+                    gone[lk.child_table][i] = True
+                    changed = True
+    return {name: (len(rows), len(rows) - sum(gone[name])) for name, rows in tables.items()}
+
+
+def _rows(data_root, scale, name):
+    import duckdb
+
+    con = duckdb.connect()
+    cur = con.execute(f"SELECT * FROM read_parquet('{os.path.join(data_root, scale, name + '.parquet')}')")
+    cols = [d[0] for d in cur.description]
+    return [dict(zip(cols, r)) for r in cur.fetchall()]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cascades_match_a_row_by_row_version(spark, data_root, workdir, scale):
+    folder = os.path.join(data_root, scale)
+    names = ["users", "bank_cards", "waiting_list", "shop_orders", "orders_products", "reviews", "purchases",
+             "users_purchases"]
+    tables = {n: _rows(data_root, scale, n) for n in names}
+    deleted = {r["id"] for r in tables["users"] if r["is_deleted"] is True and r["id"] is not None}
+    want = _brute_force_cascade(tables, LINKS, "users", lambda r: r["id"] in deleted)
+    got = {r.table_name: (r.rows_before, r.rows_after) for r in
+           maintenance.cascade_delete_users(spark, folder, out=workdir + "/u").collect()}
+    assert got == want
+
+    names = ["products", "waiting_list", "reviews", "purchases", "users_purchases", "storehouses_products",
+             "orders_products"]
+    tables = {n: _rows(data_root, scale, n) for n in names}
+    sections = {r["id"] for r in _rows(data_root, scale, "catalogs")}
+    want = _brute_force_cascade(tables, LINKS, "products", lambda r: r["catalog_id"] is None or r["catalog_id"] not in sections)
+    got = {r.table_name: (r.rows_before, r.rows_after) for r in
+           maintenance.cascade_delete_products(spark, folder, out=workdir + "/p").collect()}
+    assert got == want
+
+    tables = {n: _rows(data_root, scale, n) for n in ["pickup_points", "purchases", "users_purchases"]}
+    want = _brute_force_cascade(tables, LINKS, "pickup_points", lambda r: r["phone"] is None)
+    got = {r.table_name: (r.rows_before, r.rows_after) for r in
+           maintenance.cascade_delete_pickup_points(spark, folder, out=workdir + "/pp").collect()}
+    assert got == want
+
+    tables = {n: _rows(data_root, scale, n) for n in ["shop_orders", "orders_products"]}
+    want = _brute_force_cascade(tables, AS_WRITTEN_ORDER_LINKS, "shop_orders", lambda r: r["user_id"] in deleted)
+    got = {r.table_name: (r.rows_before, r.rows_after) for r in
+           maintenance.cascade_delete_as_written(spark, folder, out=workdir + "/w").collect()}
+    assert got == want
+
+
+def test_renumbering_matches_a_row_by_row_version(spark, data_root, workdir):
+    folder = os.path.join(data_root, "odd")
+    users = {r["id"] for r in _rows(data_root, "odd", "users") if r["id"] is not None}
+    moved = {u: u + maintenance.KEY_OFFSET for u in users if 1 <= u <= 30}
+    want = sorted((r["id"], moved.get(r["user_id"], r["user_id"]), r["pickup_point_id"], r["product_id"])
+                  for r in _rows(data_root, "odd", "purchases"))
+    got = sorted(tuple(r) for r in maintenance.cascade_update_user_keys(spark, folder, out=workdir + "/k").collect())
+    assert got == want
