@@ -55,8 +55,31 @@ def check_column_domains(spark: SparkSession, folder: str) -> DataFrame:
     return _union(parts).filter(F.col("bad_rows") > 0)
 
 
+def _stacked_keys(shop: Shop, with_row_key: bool = False) -> DataFrame:
+    """Every table's primary key as numeric parts ``k1``, ``k2`` (``k2`` 0 for single keys), tagged by table.
+
+    Stacking all tables lets one aggregation count keys everywhere, instead
+    of one aggregation per table; keys stay numbers until they are shown.
+    """
+    parts = []
+    for name, spec in TABLES.items():
+        k1 = F.col(spec.key[0]).cast("bigint")
+        k2 = F.col(spec.key[1]).cast("bigint") if len(spec.key) > 1 else F.lit(0).cast("bigint")
+        cols = [F.lit(name).alias("table_name"), k1.alias("k1"), k2.alias("k2"), F.lit(len(spec.key)).alias("width")]
+        if with_row_key:
+            cols.append(_row_key(name).alias("row_key"))
+        parts.append(shop.table(name).select(*cols))
+    return _union(parts)
+
+
+def _key_value() -> F.Column:
+    return F.when(F.col("width") == 1, F.col("k1").cast("string")).otherwise(
+        F.concat(F.col("k1").cast("string"), F.lit(","), F.col("k2").cast("string"))
+    )
+
+
 def primary_key_problems(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
-    """Repeated key values with their row counts, plus one row for keys with a NULL part."""
+    """Repeated key values of one table with their row counts, plus one row for keys with a NULL part."""
     complete = reduce(lambda acc, c: acc & F.col(c).isNotNull(), key, F.lit(True))
     repeated = (
         df.filter(complete)
@@ -75,9 +98,20 @@ def primary_key_problems(df: DataFrame, table: str, key: tuple[str, ...]) -> Dat
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated or missing primary-key values in every table, with how many rows hold each."""
-    shop = Shop(spark, folder)
-    return _union([primary_key_problems(shop.table(n), n, s.key) for n, s in TABLES.items()])
+    """Repeated or missing primary-key values in every table, with how many rows hold each.
+
+    All tables' keys are counted in one aggregation; a key with a NULL part
+    falls into its table's NULL group.
+    """
+    keys = _stacked_keys(Shop(spark, folder))
+    missing = F.col("k1").isNull() | F.col("k2").isNull()
+    counted = keys.groupBy("table_name", "width", F.when(missing, None).otherwise(F.col("k1")).alias("k1"),
+                           F.when(missing, None).otherwise(F.col("k2")).alias("k2")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return counted.filter(F.col("k1").isNull() | (F.col("rows") >= 2)).select(
+        "table_name", F.when(F.col("k1").isNull(), None).otherwise(_key_value()).alias("key_value"), "rows"
+    )
 
 
 UNIQUE_CONTACTS = (
@@ -205,17 +239,24 @@ def all_violations(shop: Shop) -> DataFrame:
         rules = checks.required_rules(spec.required) + checks.domain_rules(spec)
         flagged = checks.broken_rows(df, rules, _row_key(name))
         parts.append(flagged.select(F.lit(name).alias("table_name"), "rule", "column_name", "row_key"))
-        complete = reduce(lambda acc, c: acc & F.col(c).isNotNull(), spec.key, F.lit(True))
-        repeated = checks.repeated_key_rows(df, list(spec.key)).select(*spec.key)
-        missing = df.filter(~complete).select(*spec.key)
-        parts.append(
-            repeated.unionByName(missing).select(
-                F.lit(name).alias("table_name"),
-                F.lit("primary_key").alias("rule"),
-                F.lit(",".join(spec.key)).alias("column_name"),
-                key_text(*spec.key).alias("row_key"),
-            )
+    keys = _stacked_keys(shop, with_row_key=True)
+    missing = F.col("k1").isNull() | F.col("k2").isNull()
+    repeats = (
+        keys.filter(~missing).groupBy("table_name", "k1", "k2").agg(F.count(F.lit(1)).alias("rows"))
+        .filter(F.col("rows") >= 2)
+    )
+    key_rows = keys.filter(~missing).join(repeats, ["table_name", "k1", "k2"], "left_semi").unionByName(
+        keys.filter(missing)
+    )
+    key_columns = F.create_map(*[x for n, spec in TABLES.items() for x in (F.lit(n), F.lit(",".join(spec.key)))])
+    parts.append(
+        key_rows.select(
+            "table_name",
+            F.lit("primary_key").alias("rule"),
+            key_columns[F.col("table_name")].alias("column_name"),
+            "row_key",
         )
+    )
     parts.append(
         contact_collisions(shop).select(
             "table_name", F.lit("unique").alias("rule"), "column_name", "row_key"
