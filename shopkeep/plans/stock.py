@@ -78,6 +78,29 @@ def waiting_demand_out_of_stock(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
 
+def waitlist_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per awaited product: waiting customers, how many of them bought it, and the share.
+
+    Purchases are cut to the waiting (customer, product) pairs by a
+    semi-join before anything is counted, so the purchase table is only
+    filtered, never aggregated whole.
+    """
+    shop = Shop(spark, folder)
+    waiting = shop.waiting_list.select("user_id", "product_id").distinct()
+    bought = (
+        shop.purchases.select("user_id", "product_id")
+        .join(waiting, ["user_id", "product_id"], "left_semi")
+        .distinct()
+        .withColumn("bought", F.lit(1))
+    )
+    return (
+        waiting.join(bought, ["user_id", "product_id"], "left")
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("waiting_customers"), F.count("bought").alias("buyers"))
+        .withColumn("conversion", (F.col("buyers") / F.col("waiting_customers")).cast("double"))
+    )
+
+
 # Oracle SQL (DuckDB, tables as views under their names) stating what each report returns.
 
 STOCK_BY_PRODUCT_SQL = """
@@ -113,3 +136,14 @@ FROM waiting_list w LEFT JOIN st ON st.product_id = w.product_id
 WHERE st.product_id IS NULL OR st.total = 0
 GROUP BY w.product_id
 """
+
+WAITLIST_CONVERSION_SQL = """
+WITH w AS (SELECT DISTINCT user_id, product_id FROM waiting_list)
+SELECT w.product_id, count(*) AS waiting_customers,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM purchases p
+                                      WHERE p.user_id = w.user_id AND p.product_id = w.product_id)) AS buyers,
+       CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM purchases p
+                                           WHERE p.user_id = w.user_id AND p.product_id = w.product_id)) AS DOUBLE)
+         / count(*) AS conversion
+FROM w GROUP BY w.product_id
+"""

@@ -41,6 +41,7 @@ CASES = [
     (stock.stock_per_storehouse, stock.STOCK_PER_STOREHOUSE_SQL),
     (stock.restock_notifications, stock.RESTOCK_NOTIFICATIONS_SQL),
     (stock.waiting_demand_out_of_stock, stock.WAITING_DEMAND_OUT_OF_STOCK_SQL),
+    (stock.waitlist_conversion, stock.WAITLIST_CONVERSION_SQL),
     (reviews.product_review_summary, reviews.PRODUCT_REVIEW_SUMMARY_SQL),
     (reviews.reviews_by_buyers, reviews.REVIEWS_BY_BUYERS_SQL),
     (integrity.check_price_cap, integrity.CHECK_PRICE_CAP_SQL),
