@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.schema import TABLES
-from shopkeep.session import fresh_folder
+from shopkeep.session import ensure_database, fresh_folder
 from shopkeep.sources import batches
 from shopkeep.sources.tables import Shop
 
@@ -28,7 +28,7 @@ def publish_tables(
     contents without touching earlier files. Returns ``table_name,
     row_count, column_count``.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    ensure_database(spark, database)
     parts = []
     for name, df in inputs.items():
         spec = TABLES[name]

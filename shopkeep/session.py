@@ -33,3 +33,9 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/shopkeep/{job}-{uuid.uuid4().hex}"
+
+
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create database ``name`` if missing, located in the shared folder rather than the working directory."""
+    location = f"{shared_root(spark)}/shopkeep/warehouse/{name}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")

@@ -12,6 +12,7 @@ def spark():
         .appName("shopkeep-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="shopkeep-warehouse-"))
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()

@@ -5,6 +5,7 @@ import decimal
 
 from shopkeep.plans import shop_reports, views
 from shopkeep.plans.views import USERS_ABOVE_ID_VIEW, register_view
+from shopkeep.session import ensure_database
 from tests.shopdata import write_shop
 
 
@@ -131,7 +132,7 @@ def test_section_preferences_counts_sum_to_joined_rows(spark, workdir):
 
 
 def test_view_shows_rows_appended_after_it_was_defined(spark, workdir):
-    spark.sql("CREATE DATABASE IF NOT EXISTS shop_view_test")
+    ensure_database(spark, "shop_view_test")
     first = write_shop(spark, workdir + "/a", users=[{"id": 40, "firstname": "A", "lastname": "B"}])
     table = "shop_view_test.customers"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
