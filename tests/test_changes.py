@@ -265,3 +265,13 @@ def test_renumbering_matches_a_row_by_row_version(spark, data_root, workdir):
                   for r in _rows(data_root, "odd", "purchases"))
     got = sorted(tuple(r) for r in maintenance.cascade_update_user_keys(spark, folder, out=workdir + "/k").collect())
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-5, 5)), st.booleans()), min_size=1, max_size=12))
+def test_an_update_that_changes_nothing_stamps_nothing(spark, rows):
+    t = datetime.datetime(2023, 3, 3)
+    data = [(i, v, v, None if stamped else t) for i, (v, stamped) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id bigint, price bigint, _p bigint, updated_at timestamp_ntz")
+    got = {r.id: r.updated_at for r in changes.stamp_changes(df, {"price": "_p"}, NOW).collect()}
+    assert got == {i: u for i, _, _, u in data}

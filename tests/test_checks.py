@@ -119,3 +119,18 @@ def test_products_guard_reports_prices_with_two_decimals(spark, workdir):
                  loads.load_products_guarded(spark, folder, out=workdir + "/out").collect())
     assert got == [("not_null", "catalog_id", "9", None), ("price_cap", "price", "0", "30000.01")]
     assert decimal.Decimal("30000.01") > decimal.Decimal("30000.00")
+
+
+def test_collation_equates_unicode_forms_but_not_spaces_or_hyphens(spark):
+    composed, decomposed = "Caf\u00e9 and kitchenware", "Cafe\u0301 and kitchenware"
+    df = spark.createDataFrame(
+        [(1, composed), (2, decomposed), (3, "PET SUPPLIES "), (4, "Pet supplies")], "id bigint, name string"
+    )
+    got = sorted(r.id for r in integrity.section_prefix_collisions(df).collect())
+    assert got == [1, 2]
+    cards = spark.createDataFrame(
+        [(1, "0000-1111-2222-3333"), (2, "0000111122223333"), (3, "0000 1111 2222 3333"), (4, "0000111122223333")],
+        "user_id bigint, bank_card_number string",
+    )
+    got = sorted(r.user_id for r in checks.colliding_rows(cards, F.col("bank_card_number"), text=True).collect())
+    assert got == [2, 4]
