@@ -18,7 +18,7 @@ from shopkeep.functions.text import key_text
 from shopkeep.operators import checks
 from shopkeep.operators.changes import assign_ids
 from shopkeep.schema import TABLES, Table
-from shopkeep.session import fresh_folder
+from shopkeep.session import fresh_folder, shared_root
 from shopkeep.sources.batches import BatchRejected, guarded_append
 from shopkeep.sources.tables import Shop
 
@@ -98,9 +98,14 @@ def _domain(spec: Table, cols: list[str], byte_length_text: bool = False) -> lis
 
 
 def load_users_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Insert all customers as one batch: assign missing ids, check every rule, store all or none."""
+    """Insert all customers as one batch: assign missing ids, check every rule, store all or none.
+
+    The numbered batch is checkpointed once, so every rule and the final
+    write see the same rows and ids are assigned a single time.
+    """
     spec = TABLES["users"]
-    batch = assign_ids(Shop(spark, folder).users.withColumn("_given", F.col("id")), "id").drop("assigned")
+    shared_root(spark)
+    batch = assign_ids(Shop(spark, folder).users.withColumn("_given", F.col("id")), "id").drop("assigned").checkpoint()
     rules = BatchRules(
         spec,
         row_key=F.col("_given").cast("string"),
@@ -154,7 +159,8 @@ def load_products_guarded(spark: SparkSession, folder: str, out: str | None = No
     shop's guard message; the report still lists every violation.
     """
     spec = TABLES["products"]
-    batch = assign_ids(Shop(spark, folder).products.withColumn("_given", F.col("id")), "id").drop("assigned")
+    shared_root(spark)
+    batch = assign_ids(Shop(spark, folder).products.withColumn("_given", F.col("id")), "id").drop("assigned").checkpoint()
     rules = BatchRules(
         spec,
         row_key=F.col("_given").cast("string"),
