@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from shopkeep.session import shared_root
+
 
 HIGH_WATER = "_high_water"  # side folder holding a table's id high-water mark
 LEDGER = "_ledger"  # side folder listing the completed batches of a load
@@ -88,6 +90,7 @@ def append_new_ids(batch: DataFrame, table: str, key: str = "id", block: int = I
     number of rows appended.
     """
     spark = batch.sparkSession
+    shared_root(spark)
     part = f"{key}_block"
     fresh = batch.dropDuplicates([key]).withColumn(part, F.floor(F.col(key) / F.lit(block)).cast("bigint"))
     if _exists(spark, table):
