@@ -47,12 +47,17 @@ def stock_per_storehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restock_notifications(spark: SparkSession, folder: str) -> DataFrame:
-    """Waiting customers (existing, not deleted) whose product is now in stock."""
+    """Waiting customers (existing, not deleted) whose product is now in stock.
+
+    Stock is summed only for awaited products: the stock rows are cut by a
+    semi-join on the waiting list's product ids first.
+    """
     shop = Shop(spark, folder)
-    stocked = product_stock(shop.storehouses_products).filter(F.col("total_stock") > 0)
+    waiting = shop.waiting_list.select("user_id", "product_id").distinct()
+    awaited = shop.storehouses_products.join(waiting.select("product_id"), "product_id", "left_semi")
+    stocked = product_stock(awaited).filter(F.col("total_stock") > 0)
     return (
-        shop.waiting_list.select("user_id", "product_id")
-        .distinct()
+        waiting
         .join(active_customer_ids(shop.users), "user_id", "left_semi")
         .join(stocked.select("product_id", "total_stock"), "product_id")
         .select("user_id", "product_id", "total_stock")
@@ -65,7 +70,8 @@ def waiting_demand_out_of_stock(spark: SparkSession, folder: str) -> DataFrame:
     demand = shop.waiting_list.groupBy("product_id").agg(
         F.countDistinct("user_id").alias("waiting_customers")
     )
-    stock = product_stock(shop.storehouses_products).select(
+    awaited = shop.storehouses_products.join(demand.select("product_id"), "product_id", "left_semi")
+    stock = product_stock(awaited).select(
         "product_id", "total_stock", F.lit(True).alias("has_stock_rows")
     )
     return (
