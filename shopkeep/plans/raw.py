@@ -47,13 +47,13 @@ def coerce_table(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
-def coerce_long(batches: dict[str, tuple[DataFrame, str]], rejects: str) -> DataFrame:
+def coerce_long(batches: dict[str, DataFrame], rejects: str) -> DataFrame:
     """Convert several raw tables; write unconvertible values with their raw text to ``rejects``.
 
     Returns ``table_name, row_id, column_name, value`` for every converted value.
     """
     parts = [
-        coerce_table(df, table).withColumn("table_name", F.lit(table)) for table, (df, _) in batches.items()
+        coerce_table(df, table).withColumn("table_name", F.lit(table)) for table, df in batches.items()
     ]
     cells = reduce(lambda a, b: a.unionByName(b), parts)
     cells.filter("bad").select("table_name", "row_id", "column_name", "raw").write.mode("error").parquet(rejects)

@@ -275,3 +275,17 @@ def test_an_update_that_changes_nothing_stamps_nothing(spark, rows):
     df = spark.createDataFrame(data, "id bigint, price bigint, _p bigint, updated_at timestamp_ntz")
     got = {r.id: r.updated_at for r in changes.stamp_changes(df, {"price": "_p"}, NOW).collect()}
     assert got == {i: u for i, _, _, u in data}
+
+
+def test_unconvertible_values_go_to_the_side_table_with_raw_text(spark, workdir):
+    from shopkeep.plans.raw import coerce_long
+
+    raw = spark.createDataFrame(
+        [("1", "2", "3", "4"), ("5", "x", "1.5", None), (" 7 ", "8", "9", "10")],
+        "id string, user_id string, pickup_point_id string, product_id string",
+    )
+    got = sorted((tuple(r) for r in coerce_long({"purchases": raw}, workdir + "/rejects").collect()), key=repr)
+    assert ("purchases", 5, "user_id", None) in got and ("purchases", 7, "id", "7") in got
+    assert len(got) == 12
+    rejects = sorted(tuple(r) for r in spark.read.parquet(workdir + "/rejects").collect())
+    assert rejects == [("purchases", 5, "pickup_point_id", "1.5"), ("purchases", 5, "user_id", "x")]
