@@ -1,0 +1,18 @@
+"""Intermediate results written to the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shopkeep.session import fresh_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder and read it back.
+
+    Later steps start from the files, so a lost executor never repeats the work
+    before them, and adaptive execution knows their size and can split hot keys.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
