@@ -109,17 +109,31 @@ def split_words(texts: pa.Array, separators: frozenset[int] = BLANKS, lower: boo
     return Words(data, offsets, start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets), _sums(symbols[data]))
 
 
+def hash_runs(hashes: np.ndarray, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """Hashes of the runs of ``length`` words from each place in ``start``."""
+    return _between(_sums(hashes), start, start + length)
+
+
+def run_starts(first: np.ndarray, size: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of ``size`` words begin in texts that begin at ``first``, and the number of runs per text.
+
+    With ``short`` a text of fewer words, but not of none, counts as one run.
+    """
+    n = np.diff(first)
+    many = np.where(n >= size, n - size + 1, np.minimum(n, 1) if short else 0)
+    until = np.cumsum(many)
+    return np.repeat(first[:-1] - until + many, many) + np.arange(many.sum()), many
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every run of ``size`` words within a text, or the whole text as one run if it has fewer words.
 
     Returns the runs' hashes, the index of their first words, and for every
     text the index of its first run (with one more entry for the end).
     """
-    n = words.counts
-    many = np.where(n >= size, n - size + 1, np.minimum(n, 1))
-    first = np.concatenate([[0], np.cumsum(many)])
-    start = np.repeat(words.first[:-1] - first[:-1], many) + np.arange(first[-1])
-    return _between(_sums(words.hashes()), start, start + np.repeat(np.minimum(n, size), many)), start, first
+    start, many = run_starts(words.first, size, short=True)
+    hashes = hash_runs(words.hashes(), start, np.repeat(np.minimum(words.counts, size), many))
+    return hashes, start, np.concatenate([[0], np.cumsum(many)])
 
 
 def pieces(batches: Iterable[pa.RecordBatch], text: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
