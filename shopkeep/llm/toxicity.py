@@ -144,8 +144,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     if not rows:
         return np.zeros(size, np.float32), -5.0
     toxic = np.array([r.toxic for r in rows], float)
-    lists = [np.frombuffer(r.features, np.int32) for r in rows]
-    document, feature = np.repeat(np.arange(len(rows)), [len(f) for f in lists]), np.concatenate(lists).astype(np.int64)
+    document = np.repeat(np.arange(len(toxic), dtype=np.int32), [len(r.features) // 4 for r in rows])
+    feature = np.frombuffer(b"".join(r.features for r in rows), np.int32)
+    del rows
+    # What a single document holds tells nothing about others.
+    several = np.bincount(feature, minlength=size)[feature] > 1
+    document, feature = document[several], feature[several]
     voter, odds = pick_voters(document, feature, toxic)
     n_voters = 2 * VOTERS_OF_KIND
 
@@ -160,7 +164,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     counts = np.zeros(1 << n_voters)
     for r in docs.select("text").mapInArrow(count_votes, "votes bigint, n bigint").groupBy("votes").agg(F.sum("n")).collect():
         counts[r[0]] = r[1]
-    cast = votes(document, feature, len(rows), voter)
+    cast = votes(document, feature, len(toxic), voter)
     seen = np.stack([np.bincount(cast, toxic == y, len(counts)) for y in (0, 1)], 1)
     model = LabelModel(n_voters, counts, seen)
     belief = np.clip(model.toxic[cast], 1e-4, 1 - 1e-4)
