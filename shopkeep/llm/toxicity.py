@@ -28,8 +28,8 @@ BEGINNINGS = (0, 4, 5, 6)
 VOTERS_OF_KIND = 5
 LEXICON = 20
 CHOSEN = 4_000
-#: How far a human label is trusted against the label model.
-LABEL_TRUST = 0.95
+#: How far a human label is trusted, and the label model against it.
+LABEL_TRUST, MODEL_TRUST = 0.97, 0.95
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,8 +49,8 @@ def _distinct(document: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np
     return both >> 32, both & 0xFFFFFFFF
 
 
-def pick_voters(document: np.ndarray, feature: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A voter number (or -1) for every feature, and each feature's log-odds of standing in toxic documents."""
+def pick_voters(document: np.ndarray, feature: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """A voter number (or -1) for every feature, by the feature's log-odds of standing in toxic documents."""
     size = len(BEGINNINGS) << FEATURE_BITS
     inside = np.bincount(feature, toxic[document], size)
     outside = np.bincount(feature, 1 - toxic[document], size)
@@ -62,7 +62,7 @@ def pick_voters(document: np.ndarray, feature: np.ndarray, toxic: np.ndarray) ->
         ranked = np.flatnonzero(mine & (odds > 2))
         ranked = ranked[np.argsort(-odds[ranked] * np.sqrt(inside[ranked]), kind="stable")][: VOTERS_OF_KIND * LEXICON]
         voter[ranked] = kind * VOTERS_OF_KIND + np.arange(len(ranked)) % VOTERS_OF_KIND
-    return voter, odds
+    return voter
 
 
 def votes(document: np.ndarray, feature: np.ndarray, n: int, voter: np.ndarray) -> np.ndarray:
@@ -116,7 +116,7 @@ def _train(document: np.ndarray, feature: np.ndarray, target: np.ndarray, size:
     for _ in range(150):
         score = np.bincount(document, weights[feature], len(target)) + bias
         error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - target
-        slope = np.bincount(feature, error[document], size) + 0.02 * weights
+        slope = np.bincount(feature, error[document], size) + 0.3 * weights
         squares += slope**2
         bias_square += error.sum() ** 2
         weights -= 0.5 * slope / np.sqrt(squares)
@@ -150,7 +150,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     # What a single document holds tells nothing about others.
     several = np.bincount(feature, minlength=size)[feature] > 1
     document, feature = document[several], feature[several]
-    voter, odds = pick_voters(document, feature, toxic)
+    voter = pick_voters(document, feature, toxic)
     n_voters = 2 * VOTERS_OF_KIND
 
     def count_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,14 +167,16 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     cast = votes(document, feature, len(toxic), voter)
     seen = np.stack([np.bincount(cast, toxic == y, len(counts)) for y in (0, 1)], 1)
     model = LabelModel(n_voters, counts, seen)
-    belief = np.clip(model.toxic[cast], 1e-4, 1 - 1e-4)
+    belief = np.clip(model.toxic[cast], 1 - MODEL_TRUST, MODEL_TRUST)
     trust = np.log(LABEL_TRUST / (1 - LABEL_TRUST))
     target = 1 / (1 + np.exp(-(np.log(belief / (1 - belief)) + np.where(toxic > 0, trust, -trust))))
 
-    chosen = np.zeros(size, bool)
-    common = np.bincount(feature, minlength=size)
-    chosen[np.argsort(-np.abs(odds) * np.sqrt(common), kind="stable")[:CHOSEN]] = True
-    chosen[voter >= 0] = True
+    # Weigh the features whose count in toxic documents is furthest from what chance would give.
+    expected = np.bincount(feature, minlength=size) * toxic.mean()
+    surprise = np.bincount(feature, toxic[document], size) - expected
+    surprise /= np.sqrt(expected * (1 - toxic.mean()) + 0.5)
+    chosen = voter >= 0
+    chosen[np.argsort(-np.abs(surprise), kind="stable")[:CHOSEN]] = True
     kept = chosen[feature]
     weights, bias = _train(document[kept], feature[kept], target, size)
     return weights.astype(np.float32), bias
