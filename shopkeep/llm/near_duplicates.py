@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from shopkeep.llm.storage import stored
 from shopkeep.llm.words import mix, pieces, split_words, windows
-from shopkeep.operators.graph import connected_components
 
 BANDS, ROWS = 25, 5
 #: Central documents with which the members of a bucket are compared.
@@ -124,7 +123,8 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
 def confirmed_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have a Jaccard similarity of at least ``percent`` / 100."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = shingle_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), size)
+    # The ids grow with the corpus, so they are never broadcast, also while they are few.
+    sets = shingle_sets(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi"), size)
     sets = stored(sets.dropDuplicates(["doc_id"]), "shingle-sets")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
@@ -135,6 +135,34 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int)
     )
 
 
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node that its ``links`` (``src``, ``dst``) lead to.
+
+    Every round merges each node with the neighbour that a hash ranks first and
+    drops the links within merged nodes, so that large groups shrink at once and
+    long chains by a constant factor.
+    """
+    links = stored(links.filter("src <> dst").distinct(), "links")
+    names = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    names = stored(names.select("node", F.col("node").alias("root")), "nodes")
+    turn = 0
+    while not links.isEmpty():
+        turn += 1
+        near = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        best = near.groupBy(F.col("src").alias("root")).agg(
+            F.min(F.struct(F.xxhash64("dst", F.lit(turn)).alias("rank"), F.col("dst").alias("to"))).alias("best")
+        )
+        own = F.struct(F.xxhash64("root", F.lit(turn)).alias("rank"), F.col("root").alias("to"))
+        moved = stored(best.select("root", F.least(own, "best")["to"].alias("to")), "merged-nodes")
+        names = stored(names.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "nodes")
+        links = links.join(moved.select(F.col("root").alias("src"), F.col("to").alias("a")), "src")
+        links = links.join(moved.select(F.col("root").alias("dst"), F.col("to").alias("b")), "dst")
+        links = links.filter("a <> b").select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+        links = stored(links.distinct(), "links")
+    smallest = stored(names.groupBy("root").agg(F.min("node").alias("component")), "smallest-nodes")
+    return names.join(smallest, "root").select("node", "component")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) by links of at least ``percent`` / 100 Jaccard similarity.
 
@@ -155,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         "distinct-sets",
     )
     links = confirmed_links(docs, stored(candidate_pairs(sets.filter("doc_id is not null")), "pairs"), size, percent)
-    groups = connected_components(docs.sparkSession, links)
+    groups = components(links)
     of_set = stored(
         sets.select("digest", "doc_id")
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
