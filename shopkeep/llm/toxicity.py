@@ -49,15 +49,12 @@ def _distinct(document: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np
     return both >> 32, both & 0xFFFFFFFF
 
 
-def pick_voters(document: np.ndarray, feature: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """A voter number (or -1) for every feature, by the feature's log-odds of standing in toxic documents."""
-    size = len(BEGINNINGS) << FEATURE_BITS
-    inside = np.bincount(feature, toxic[document], size)
-    outside = np.bincount(feature, 1 - toxic[document], size)
-    odds = np.log((inside + 0.1) / (toxic.sum() + 1)) - np.log((outside + 0.1) / ((1 - toxic).sum() + 1))
-    odds[inside < 2] = np.minimum(odds[inside < 2], 0)
-    voter = np.full(size, -1)
-    whole = np.arange(size) < (1 << FEATURE_BITS)
+def pick_voters(inside: np.ndarray, outside: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """A voter number (or -1) for every feature, from how many toxic and other documents hold it."""
+    odds = np.log((inside + 0.1) / (n_toxic + 1)) - np.log((outside + 0.1) / (n_clean + 1))
+    odds[inside < 2] = 0
+    voter = np.full(len(inside), -1)
+    whole = np.arange(len(inside)) < (1 << FEATURE_BITS)
     for kind, mine in enumerate((whole, ~whole)):
         ranked = np.flatnonzero(mine & (odds > 2))
         ranked = ranked[np.argsort(-odds[ranked] * np.sqrt(inside[ranked]), kind="stable")][: VOTERS_OF_KIND * LEXICON]
@@ -144,13 +141,20 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     if not rows:
         return np.zeros(size, np.float32), -5.0
     toxic = np.array([r.toxic for r in rows], float)
-    document = np.repeat(np.arange(len(toxic), dtype=np.int32), [len(r.features) // 4 for r in rows])
-    feature = np.frombuffer(b"".join(r.features for r in rows), np.int32)
-    del rows
-    # What a single document holds tells nothing about others.
-    several = np.bincount(feature, minlength=size)[feature] > 1
-    document, feature = document[several], feature[several]
-    voter = pick_voters(document, feature, toxic)
+    held = np.zeros((2, size))
+    for r in rows:
+        held[int(r.toxic > 0), np.frombuffer(r.features, np.int32)] += 1
+    voter = pick_voters(held[1], held[0], int(toxic.sum()), int((1 - toxic).sum()))
+
+    # Weigh the features whose count in toxic documents is furthest from what chance would give.
+    expected = held.sum(0) * toxic.mean()
+    surprise = np.abs(held[1] - expected) / np.sqrt(expected * (1 - toxic.mean()) + 0.5)
+    surprise[held.sum(0) < 2] = 0
+    chosen = voter >= 0
+    chosen[np.argsort(-surprise, kind="stable")[:CHOSEN]] = True
+    lists = [f[chosen[f]] for f in (np.frombuffer(r.features, np.int32) for r in rows)]
+    document, feature = np.repeat(np.arange(len(rows)), [len(f) for f in lists]), np.concatenate(lists)
+    del rows, lists
     n_voters = 2 * VOTERS_OF_KIND
 
     def count_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,14 +175,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     trust = np.log(LABEL_TRUST / (1 - LABEL_TRUST))
     target = 1 / (1 + np.exp(-(np.log(belief / (1 - belief)) + np.where(toxic > 0, trust, -trust))))
 
-    # Weigh the features whose count in toxic documents is furthest from what chance would give.
-    expected = np.bincount(feature, minlength=size) * toxic.mean()
-    surprise = np.bincount(feature, toxic[document], size) - expected
-    surprise /= np.sqrt(expected * (1 - toxic.mean()) + 0.5)
-    chosen = voter >= 0
-    chosen[np.argsort(-np.abs(surprise), kind="stable")[:CHOSEN]] = True
-    kept = chosen[feature]
-    weights, bias = _train(document[kept], feature[kept], target, size)
+    weights, bias = _train(document, feature, target, size)
     return weights.astype(np.float32), bias
 
 
