@@ -123,10 +123,13 @@ def cascade_update(
     """Change ``parent``.``key`` by ``key_map`` (``old``, ``new``) and every column referring to it.
 
     Rejected with ``KeyChangeRejected`` when a new key equals a key that
-    stays. Child values without a parent row are orphans and stay as they
+    stays, or when the map repeats an old or a new key. Child values without a parent row are orphans and stay as they
     are, since the map only holds keys the parent has. Returns the changed
     tables (parent first), with their original columns.
     """
+    for column in ("old", "new"):
+        if not key_map.groupBy(column).count().filter("count > 1").isEmpty():
+            raise KeyChangeRejected(f"the map of {parent}.{key} repeats a value in {column}")
     staying = (
         tables[parent].filter(F.col(key).isNotNull()).select(F.col(key).alias("new")).distinct()
         .join(key_map.select(F.col("old").alias("new")), "new", "left_anti")

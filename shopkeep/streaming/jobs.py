@@ -33,11 +33,18 @@ BLOCK_ROWS = 1 << 20  # rows per block when ordering a micro-batch by stored pos
 
 def table_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in ``folder`` (default ``name``.parquet) with its declared schema."""
-    reader = spark.readStream.schema(TABLES[name].schema).option("pathGlobFilter", glob or f"{name}.parquet")
+    """Stream table ``name`` in ``folder``, one file or a folder of files, with its declared schema.
+
+    ``glob`` names other files or folders than ``name``.parquet. A stream takes
+    a single file only by a pattern, so a plain name is written as one.
+    """
+    pattern = glob or f"{name}.parquet"
+    if not any(c in pattern for c in "*?[{"):
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"
+    reader = spark.readStream.schema(TABLES[name].schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _run(query) -> None:
