@@ -27,7 +27,9 @@ def to_decimal(text: Column, precision: int = 11, scale: int = 2) -> tuple[Colum
     """Round half away from zero to ``scale`` places; too many digits is bad."""
     t = F.trim(text)
     ok = t.rlike(_DECIMAL)
-    wide = F.when(ok, t.try_cast(f"decimal(38,{min(scale + 10, 38)})"))
+    # One digit past the last decides the rounding; cutting the others keeps the cast from rounding first.
+    cut = F.regexp_replace(t, rf"(\.[0-9]{{{scale + 1}}})[0-9]+$", "$1")
+    wide = F.when(ok, cut.try_cast(f"decimal(38,{scale + 1})"))
     value = F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
     return value, text.isNotNull() & value.isNull()
 

@@ -1,9 +1,8 @@
 """Changes to stored tables: cascading deletes and key changes, stamped updates, merges, ids.
 
 Parquet tables cannot be changed in place, so every operation here
-computes the new contents and writes them to a new folder. Each table's
-outcome is checkpointed to the shared checkpoint folder once, so later
-steps and counts reuse it instead of recomputing the whole cascade.
+computes the new contents and writes them to a new folder. A cascade
+stores only the removed keys on its way; whole tables are written once.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopkeep.schema import Link
-from shopkeep.session import shared_root
+from shopkeep.session import stored
 
 GONE = "_gone"
 
@@ -57,12 +56,10 @@ def cascade_delete(
     remaining row does; a child row goes when one of its references equals
     a removed key of that parent column. Child rows that were orphans
     before stay. Returns every affected table with a boolean ``_gone``
-    column; tables that others refer to are checkpointed, since their
-    removed keys and their own report both read them. A key is removed when
-    every row holding it is gone: one aggregation per parent column.
+    column. A key is removed when every row holding it is gone: one
+    aggregation per parent column, whose result is stored before children
+    are joined to it.
     """
-    spark = tables[start].sparkSession
-    shared_root(spark)
     outcome: dict[str, DataFrame] = {}
     removed_keys: dict[tuple[str, str], DataFrame] = {}
     for name in _reachable(start, links, tables):
@@ -84,20 +81,16 @@ def cascade_delete(
                 hits.append(F.coalesce(F.col(marker), F.lit(False)))
             gone = reduce(lambda a, b: a | b, hits, F.lit(False))
             flagged = df.withColumn(GONE, gone).select(*tables[name].columns, GONE)
-        if any(lk.parent_table == name for lk in links):
-            flagged = flagged.checkpoint()
         outcome[name] = flagged
-        for link in links:
-            if link.parent_table != name:
-                continue
-            col = link.parent_column
-            removed_keys[(name, col)] = (
+        for col in sorted({lk.parent_column for lk in links if lk.parent_table == name and lk.child_table in tables}):
+            removed = (
                 flagged.filter(F.col(col).isNotNull())
                 .groupBy(F.col(col).alias("k"))
                 .agg(F.min(F.col(GONE).cast("int")).alias("_all_gone"))
                 .filter(F.col("_all_gone") == 1)
                 .select("k")
             )
+            removed_keys[(name, col)] = stored(removed, "removed-keys")
     return outcome
 
 
@@ -224,9 +217,9 @@ def assign_ids(df: DataFrame, key: str, high_water: int = 0) -> DataFrame:
     """Give rows whose ``key`` is NULL or 0 new consecutive ids above all explicit ids and ``high_water``.
 
     Rows needing an id are placed in a total order by a content hash (ties
-    only between identical rows), range-partitioned on it, numbered inside
+    only between identical rows), range-partitioned on it, stored, numbered inside
     each partition, and shifted by the sizes of the partitions before them,
-    a small table of one row per partition that is broadcast. No step sees
+    a small table of one row per partition. No step sees
     the whole batch in one task, and the result does not depend on how the
     input was split. Adds a boolean ``assigned`` column.
     """
@@ -236,14 +229,15 @@ def assign_ids(df: DataFrame, key: str, high_water: int = 0) -> DataFrame:
     others = [c for c in df.columns if c != key]
     order = [F.xxhash64(*[F.col(c) for c in others]).alias("_h")] + [F.col(c) for c in others]
     todo = df.filter(needs).select("*", order[0]).repartitionByRange("_h", *others)
-    todo = todo.withColumn("_p", F.spark_partition_id())
+    # Ranges are sampled anew whenever they are computed, so sizes and numbers must read the same stored rows.
+    todo = stored(todo.withColumn("_p", F.spark_partition_id()), "rows-without-id")
     numbered = todo.withColumn("_r", F.row_number().over(Window.partitionBy("_p").orderBy("_h", *others)))
     sizes = numbered.groupBy("_p").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_p", (F.sum("_size").over(Window.orderBy("_p")) - F.col("_size")).alias("_before")
     )
     fresh = (
-        numbered.join(F.broadcast(offsets), "_p")
+        numbered.join(offsets, "_p")
         .select(
             *[
                 (F.lit(base) + F.col("_before") + F.col("_r")).cast("bigint").alias(c) if c == key else F.col(c)

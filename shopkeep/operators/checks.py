@@ -125,10 +125,10 @@ def colliding_rows(df: DataFrame, value: Column, text: bool) -> DataFrame:
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` equals no ``parent_column`` value.
 
-    Works for unique and non-unique parent columns alike: the parent side is
-    reduced to its distinct values first.
+    Works for unique and non-unique parent columns alike. The parent side is
+    not made distinct, so that Spark can split a value that many rows refer to.
     """
-    values = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
+    values = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull())
     return child.filter(F.col(column).isNotNull()).join(values, column, "left_anti")
 
 

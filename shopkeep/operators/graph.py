@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopkeep.session import shared_root
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 500) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``src``, ``dst``) with the smallest node of its component.
 
     Each round lets every node take the smallest label among its neighbours
@@ -31,7 +31,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
         .select("node", F.least("node", "m").alias("component"))
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    while True:
         seen = labels.select(F.col("node").alias("dst"), F.col("component").alias("c"))
         best = e.join(seen, "dst").groupBy(F.col("src").alias("node")).agg(F.min("c").alias("c"))
         step = labels.join(best, "node", "left").select(
@@ -53,4 +53,3 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
         labels = jumped.select("node", "component")
         if jumped.filter("moved").limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")

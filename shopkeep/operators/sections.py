@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopkeep.operators.joins import bounded_broadcast
 
 
 def product_sections(products: DataFrame) -> DataFrame:
@@ -29,15 +28,15 @@ def sectioned_purchases(purchases: DataFrame, products: DataFrame) -> DataFrame:
 def section_names(catalogs: DataFrame) -> DataFrame:
     """One (section_id, section) row per section id.
 
-    The section list is the shop's small, fixed catalog; it is broadcast to
-    every join once its row count is checked.
+    The section list is the shop's small catalog, which Spark broadcasts to
+    every join once it has seen its size.
     """
     names = (
         catalogs.filter(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("section_id"))
         .agg(F.min("name").alias("section"))
     )
-    return bounded_broadcast(names, catalogs)
+    return names
 
 
 def ordered_pairs(values: str) -> Column:

@@ -14,12 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopkeep.functions.text import key_text
+from shopkeep.functions.text import key_text, shop_text
 from shopkeep.operators import checks
 from shopkeep.operators.changes import assign_ids
 from shopkeep.schema import TABLES, Table
 from shopkeep.session import fresh_folder, shared_root
-from shopkeep.sources.batches import BatchRejected, guarded_append
+from shopkeep.sources.batches import BatchRejected, guarded_append, table_exists
 from shopkeep.sources.tables import Shop
 
 GUARD_MESSAGE = (
@@ -42,8 +42,38 @@ class BatchRules:
     price_cap: bool = False
 
 
-def batch_violations(batch: DataFrame, rules: BatchRules) -> DataFrame:
-    """One row per (input row, broken rule, column): ``rule, column_name, row_key, value``."""
+def _repeats_of_stored(batch: DataFrame, rules: BatchRules, table: str) -> list[DataFrame]:
+    """Rows of ``batch`` whose key or unique value the stored ``table`` already holds."""
+    stored = batch.sparkSession.read.parquet(table)
+    checked = [("primary_key", rules.key, [F.col(c) for c in rules.key])] if rules.key else []
+    checked += [("unique", [c], [shop_text(F.col(c)) if text else F.col(c)]) for c, text in rules.unique]
+    found = []
+    for rule, columns, values in checked:
+        names = [f"_v{i}" for i in range(len(values))]
+        held = stored.select(*[v.alias(n) for v, n in zip(values, names)])
+        found.append(
+            batch.withColumns(dict(zip(names, values))).join(held, names, "left_semi").select(
+                F.lit(f"{rule}_stored").alias("rule"),
+                F.lit(",".join(columns)).alias("column_name"),
+                F.col("_row_key").alias("row_key"),
+                key_text(*columns).alias("value"),
+            )
+        )
+    return found
+
+
+def largest_stored_id(spark: SparkSession, table: str) -> int:
+    """The largest id in the stored ``table``, 0 for a table never written."""
+    return (spark.read.parquet(table).agg(F.max("id")).first()[0] or 0) if table_exists(spark, table) else 0
+
+
+def batch_violations(batch: DataFrame, rules: BatchRules, out: str | None = None) -> DataFrame:
+    """One row per (input row, broken rule, column): ``rule, column_name, row_key, value``.
+
+    With ``out``, the folder of the stored tables, keys and unique values are
+    also compared with the rows stored by earlier batches (rules
+    ``primary_key_stored`` and ``unique_stored``).
+    """
     keyed = batch.withColumn("_row_key", rules.row_key)
     row_rules = checks.required_rules(rules.required) + list(rules.domain)
     if rules.price_cap:
@@ -59,6 +89,9 @@ def batch_violations(batch: DataFrame, rules: BatchRules) -> DataFrame:
                 key_text(*rules.key).alias("value"),
             )
         )
+    table = f"{out}/{rules.spec.name}"
+    if out and table_exists(batch.sparkSession, table):
+        parts += _repeats_of_stored(keyed, rules, table)
     for column, text in rules.unique:
         hit = checks.colliding_rows(keyed, F.col(column), text)
         parts.append(
@@ -105,7 +138,10 @@ def load_users_batch(spark: SparkSession, folder: str, out: str | None = None) -
     """
     spec = TABLES["users"]
     shared_root(spark)
-    batch = assign_ids(Shop(spark, folder).users.withColumn("_given", F.col("id")), "id").drop("assigned").checkpoint()
+    out = out or fresh_folder(spark, "load_users_batch")
+    given = Shop(spark, folder).users.withColumn("_given", F.col("id"))
+    top = largest_stored_id(spark, f"{out}/users")
+    batch = assign_ids(given, "id", high_water=top).drop("assigned").checkpoint()
     rules = BatchRules(
         spec,
         row_key=F.col("_given").cast("string"),
@@ -115,8 +151,7 @@ def load_users_batch(spark: SparkSession, folder: str, out: str | None = None) -
         key=["id"],
         unique=[("email", True), ("phone", False)],
     )
-    out = out or fresh_folder(spark, "load_users_batch")
-    return load_batch(spark, {"users": batch.drop("_given")}, batch_violations(batch, rules), out)
+    return load_batch(spark, {"users": batch.drop("_given")}, batch_violations(batch, rules, out), out)
 
 
 def load_bank_cards_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -134,7 +169,7 @@ def load_bank_cards_batch(spark: SparkSession, folder: str, out: str | None = No
         links=[("user_id", shop.users, "id")],
     )
     out = out or fresh_folder(spark, "load_bank_cards_batch")
-    return load_batch(spark, {"bank_cards": batch}, batch_violations(batch, rules), out)
+    return load_batch(spark, {"bank_cards": batch}, batch_violations(batch, rules, out), out)
 
 
 def load_pickup_points_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -149,7 +184,7 @@ def load_pickup_points_batch(spark: SparkSession, folder: str, out: str | None =
         key=["id"],
     )
     out = out or fresh_folder(spark, "load_pickup_points_batch")
-    return load_batch(spark, {"pickup_points": batch}, batch_violations(batch, rules), out)
+    return load_batch(spark, {"pickup_points": batch}, batch_violations(batch, rules, out), out)
 
 
 def load_products_guarded(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -160,7 +195,10 @@ def load_products_guarded(spark: SparkSession, folder: str, out: str | None = No
     """
     spec = TABLES["products"]
     shared_root(spark)
-    batch = assign_ids(Shop(spark, folder).products.withColumn("_given", F.col("id")), "id").drop("assigned").checkpoint()
+    out = out or fresh_folder(spark, "load_products_guarded")
+    given = Shop(spark, folder).products.withColumn("_given", F.col("id"))
+    top = largest_stored_id(spark, f"{out}/products")
+    batch = assign_ids(given, "id", high_water=top).drop("assigned").checkpoint()
     rules = BatchRules(
         spec,
         row_key=F.col("_given").cast("string"),
@@ -169,8 +207,7 @@ def load_products_guarded(spark: SparkSession, folder: str, out: str | None = No
         key=["id"],
         price_cap=True,
     )
-    out = out or fresh_folder(spark, "load_products_guarded")
-    return load_batch(spark, {"products": batch.drop("_given")}, batch_violations(batch, rules), out)
+    return load_batch(spark, {"products": batch.drop("_given")}, batch_violations(batch, rules, out), out)
 
 
 def insert_products_guarded(batch: DataFrame, table: str, work: str) -> None:
@@ -198,7 +235,7 @@ def load_purchases_batch(spark: SparkSession, folder: str, out: str | None = Non
                ("product_id", shop.products, "id")],
     )
     out = out or fresh_folder(spark, "load_purchases_batch")
-    return load_batch(spark, {"purchases": batch}, batch_violations(batch, rules), out)
+    return load_batch(spark, {"purchases": batch}, batch_violations(batch, rules, out), out)
 
 
 def load_orders_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -221,10 +258,10 @@ def load_orders_batch(spark: SparkSession, folder: str, out: str | None = None)
         key=["id"],
         links=[("order_id", headers, "id"), ("product_id", shop.products, "id")],
     )
-    violations = batch_violations(headers, header_rules).select(
-        F.lit("shop_orders").alias("table_name"), "*"
-    ).unionByName(batch_violations(lines, line_rules).select(F.lit("orders_products").alias("table_name"), "*"))
     out = out or fresh_folder(spark, "load_orders_batch")
+    violations = batch_violations(headers, header_rules, out).select(
+        F.lit("shop_orders").alias("table_name"), "*"
+    ).unionByName(batch_violations(lines, line_rules, out).select(F.lit("orders_products").alias("table_name"), "*"))
     return load_batch(spark, {"shop_orders": headers, "orders_products": lines}, violations, out)
 
 
@@ -242,7 +279,7 @@ def load_reviews_batch(spark: SparkSession, folder: str, out: str | None = None)
         links=[("reviewing_user_id", shop.users, "id"), ("for_product_id", shop.products, "id")],
     )
     out = out or fresh_folder(spark, "load_reviews_batch")
-    return load_batch(spark, {"reviews": batch}, batch_violations(batch, rules), out)
+    return load_batch(spark, {"reviews": batch}, batch_violations(batch, rules, out), out)
 
 
 def load_stock_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -259,7 +296,7 @@ def load_stock_batch(spark: SparkSession, folder: str, out: str | None = None) -
         links=[("product_id", shop.products, "id")],
     )
     out = out or fresh_folder(spark, "load_stock_batch")
-    return load_batch(spark, {"storehouses_products": batch}, batch_violations(batch, rules), out)
+    return load_batch(spark, {"storehouses_products": batch}, batch_violations(batch, rules, out), out)
 
 
 def load_waiting_list_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -276,4 +313,4 @@ def load_waiting_list_batch(spark: SparkSession, folder: str, out: str | None =
         links=[("user_id", shop.users, "id"), ("product_id", shop.products, "id")],
     )
     out = out or fresh_folder(spark, "load_waiting_list_batch")
-    return load_batch(spark, {"waiting_list": batch}, batch_violations(batch, rules), out)
+    return load_batch(spark, {"waiting_list": batch}, batch_violations(batch, rules, out), out)

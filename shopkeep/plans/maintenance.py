@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.operators import changes
-from shopkeep.operators.joins import bounded_broadcast
 from shopkeep.schema import AS_WRITTEN_ORDER_LINKS, LINKS, PRICE_CAP
 from shopkeep.session import fresh_folder
 from shopkeep.sources.batches import read_high_water, store_with_high_water
@@ -50,7 +49,7 @@ def cascade_delete_products(spark: SparkSession, folder: str, out: str | None =
     sections = shop.catalogs.filter(F.col("id").isNotNull()).select(
         F.col("id").alias("catalog_id"), F.lit(True).alias("_known")
     ).distinct()
-    products = shop.products.join(bounded_broadcast(sections, shop.catalogs), "catalog_id", "left").select(
+    products = shop.products.join(sections, "catalog_id", "left").select(
         *shop.products.columns, "_known"
     )
     tables = _tables(shop, names)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopkeep.operators.joins import bounded_broadcast
 from shopkeep.operators.sections import co_buyers, product_sections, section_names, sectioned_purchases
 from shopkeep.schema import PRICE_CAP
 from shopkeep.sources.tables import Shop
@@ -137,7 +136,7 @@ def orphan_section_products(spark: SparkSession, folder: str) -> DataFrame:
         shop.products.filter(F.col("id").isNotNull() & F.col("catalog_id").isNotNull())
         .select("catalog_id", F.col("id").alias("product_id"))
         .distinct()
-        .join(bounded_broadcast(known.distinct(), shop.catalogs), "catalog_id", "left_anti")
+        .join(known, "catalog_id", "left_anti")
     )
     products = orphans.groupBy("catalog_id").agg(F.count(F.lit(1)).alias("products"))
     sold = (

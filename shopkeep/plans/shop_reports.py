@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shopkeep.functions.labels import CARDHOLDER_LABELS, SECTION_VIEW_LABELS, labelled
 from shopkeep.functions.text import full_name
-from shopkeep.operators.joins import bounded_broadcast
 from shopkeep.operators.sets import union_distinct
 from shopkeep.operators.sections import section_names, sectioned_purchases
 from shopkeep.sources.tables import Shop
@@ -84,14 +83,10 @@ def purchases_in_section_of(
 ) -> DataFrame:
     """Purchases whose product is filed under ``section_id`` (optionally of one customer).
 
-    A semi-join against the section's distinct product ids: several product
-    rows never multiply a purchase and rows stored twice stay twice.
+    A semi-join against the section's product ids: several product rows
+    never multiply a purchase and rows stored twice stay twice.
     """
-    in_section = (
-        products.filter(F.col("catalog_id") == section_id)
-        .select(F.col("id").alias("product_id"))
-        .distinct()
-    )
+    in_section = products.filter(F.col("catalog_id") == section_id).select(F.col("id").alias("product_id"))
     bought = purchases if user_id is None else purchases.filter(F.col("user_id") == user_id)
     return bought.join(in_section, "product_id", "left_semi")
 
@@ -155,7 +150,7 @@ def products_in_section(spark: SparkSession, folder: str, section_id: int = KIDS
     )
     return (
         shop.products.filter(F.col("catalog_id") == section_id)
-        .join(bounded_broadcast(section, shop.catalogs), "catalog_id")
+        .join(section, "catalog_id")
         .select(F.col("name").alias("product"), "price", "section")
     )
 

@@ -7,6 +7,7 @@ finished write appear at once and leaves an unfinished one invisible
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from shopkeep.session import shared_root
 
 HIGH_WATER = "_high_water"  # side folder holding a table's id high-water mark
 LEDGER = "_ledger"  # side folder listing the completed batches of a load
+RANGES = "_ranges"  # side folder holding the key ranges of a restartable load
 
 
 class BatchRejected(RuntimeError):
@@ -29,7 +31,7 @@ class BatchRejected(RuntimeError):
         self.violations = violations
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
@@ -40,7 +42,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_high_water(spark: SparkSession, table: str) -> int:
     """The table's high-water mark, 0 for a table never written."""
     path = f"{table}/{HIGH_WATER}"
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         return 0
     return spark.read.parquet(path).agg(F.max("mark")).first()[0] or 0
 
@@ -62,16 +64,17 @@ def store_with_high_water(batch: DataFrame, table: str, key: str) -> int:
 def guarded_append(batches: dict[str, DataFrame], violations: DataFrame, work: str) -> DataFrame:
     """Append every batch (table folder -> rows) only if ``violations`` is empty.
 
-    The violation list is written once under ``work`` and read back, so the
+    The violation list is written once to a new folder under ``work`` and read back, so the
     rules run a single time and the verdict matches what is returned. On any
     violation ``BatchRejected`` is raised and no table receives a row;
     otherwise all batches are appended and the (empty) list is returned.
     """
     spark = violations.sparkSession
-    violations.write.mode("error").parquet(f"{work}/violations")
-    found = spark.read.parquet(f"{work}/violations")
+    listed = f"{work}/violations/batch={uuid.uuid4().hex}"
+    violations.write.mode("error").parquet(listed)
+    found = spark.read.parquet(listed)
     if found.limit(1).count():
-        raise BatchRejected(f"batch rejected; violations are listed in {work}/violations", found)
+        raise BatchRejected(f"batch rejected; violations are listed in {listed}", found)
     for table, batch in batches.items():
         batch.write.mode("append").parquet(table)
     return found
@@ -93,7 +96,7 @@ def append_new_ids(batch: DataFrame, table: str, key: str = "id", block: int = I
     shared_root(spark)
     part = f"{key}_block"
     fresh = batch.dropDuplicates([key]).withColumn(part, F.floor(F.col(key) / F.lit(block)).cast("bigint"))
-    if _exists(spark, table):
+    if table_exists(spark, table):
         touched = fresh.select(part).distinct()
         stored = spark.read.parquet(table).select(key, part).join(touched, part, "left_semi")
         fresh = fresh.join(stored, [part, key], "left_anti")
@@ -117,8 +120,9 @@ def write_attempt(df: DataFrame, root: str, part: str, value: int) -> str:
 
 
 def commit_attempt(spark: SparkSession, root: str, part: str, value: int, attempt: str) -> None:
-    """Record a finished attempt in the ledger of ``root``."""
-    spark.createDataFrame([(int(value), attempt)], f"{part} bigint, attempt string").write.mode("append").parquet(
+    """Record a finished attempt in the ledger of ``root``, with the time."""
+    row = (int(value), attempt, time.time_ns())
+    spark.createDataFrame([row], f"{part} bigint, attempt string, at bigint").write.mode("append").parquet(
         f"{root}/{LEDGER}"
     )
 
@@ -126,7 +130,7 @@ def commit_attempt(spark: SparkSession, root: str, part: str, value: int, attemp
 def committed_parts(spark: SparkSession, root: str, part: str) -> set[int]:
     """Part values with a committed attempt."""
     path = f"{root}/{LEDGER}"
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         return set()
     return {r[0] for r in spark.read.parquet(path).select(part).distinct().collect()}
 
@@ -135,16 +139,15 @@ def read_committed(spark: SparkSession, root: str, part: str, schema: T.StructTy
     """Rows of one committed attempt per part value (with the ``part`` column), others ignored.
 
     ``schema`` lists the data columns; the part and attempt folders add the
-    ``part`` and ``attempt`` columns. Attempts of a part hold the same rows,
-    so the latest committed one is taken.
+    ``part`` and ``attempt`` columns. Of several committed attempts the latest is taken.
     """
     full = T.StructType(schema.fields + [T.StructField(part, T.LongType()), T.StructField("attempt", T.StringType())])
     ledger_path = f"{root}/{LEDGER}"
-    if not _exists(spark, ledger_path):
+    if not table_exists(spark, ledger_path):
         return spark.createDataFrame([], full)
-    chosen = spark.read.parquet(ledger_path).groupBy(part).agg(F.max("attempt").alias("attempt"))
+    chosen = spark.read.parquet(ledger_path).groupBy(part).agg(F.max_by("attempt", "at").alias("attempt"))
     data = spark.read.schema(full).option("basePath", root).parquet(f"{root}/{part}=*/attempt=*")
-    return data.join(F.broadcast(chosen), [part, "attempt"], "left_semi")
+    return data.join(chosen, [part, "attempt"], "left_semi")
 
 
 def completed_batches(spark: SparkSession, target: str) -> set[int]:
@@ -154,34 +157,40 @@ def completed_batches(spark: SparkSession, target: str) -> set[int]:
 def restartable_load(
     source: DataFrame, target: str, key: str, batches: int, stop_after: int | None = None
 ) -> DataFrame:
-    """Load ``source`` into ``target`` in ``batches`` key ranges, resumable after any stop.
-
-    Batch ``i`` holds keys of the ``i``-th equal-width range between the
-    smallest and largest key (rows without a key form a last batch). Each
-    batch is written as a new attempt folder and then recorded in the
-    ledger; a restart skips recorded batches and writes a fresh attempt for
-    the others, so a batch stopped mid-write is redone and never seen. The
-    table is read through the ledger. ``stop_after`` stops after that many
-    batches, as an interruption would.
+    """Load ``source`` into ``target`` in key ranges, resumable after any stop.
+
+    The first run splits the keys into ``batches`` ranges of equal width and
+    stores them. Later runs keep to these, whatever ``batches`` says; smaller
+    and larger keys that arrive later belong to the first and the last range.
+    Rows without a key form one more batch.
+
+    Each batch is written as a new attempt folder and then recorded in the
+    ledger, through which the table is read. A restart loads the batches that
+    aren't recorded, and again those for which the source now holds another
+    number of rows. ``stop_after`` stops after that many batches, as an
+    interruption would.
     """
     spark = source.sparkSession
-    lo, hi = source.agg(F.min(key), F.max(key)).first()
-    done = completed_batches(spark, target)
-    width = max(1, -(-((hi or 0) - (lo or 0) + 1) // batches)) if lo is not None else 1
-    written = 0
-    for i in range(batches + 1):
-        if i in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            break
-        if i < batches:
-            start = (lo or 0) + i * width
-            part = source.filter((F.col(key) >= start) & (F.col(key) < start + width))
-        else:
-            part = source.filter(F.col(key).isNull())
+    plan = f"{target}/{RANGES}"
+    if not table_exists(spark, plan):
+        low, high = source.agg(F.min(key), F.max(key)).first()
+        width = 1 if low is None else -(-(high - low + 1) // batches)
+        ranges = spark.createDataFrame([(low or 0, width, batches)], "low bigint, width bigint, batches bigint")
+        ranges.write.parquet(plan)
+    low, width, batches = spark.read.parquet(plan).first()
+    place = F.expr(f"greatest(0, least({batches - 1}, (`{key}` - {low}) div {width}))")
+    number = F.when(F.col(key).isNull(), batches).otherwise(place).cast("bigint")
+    due = source.groupBy(number.alias("batch")).agg(F.count("*").alias("n"))
+    held = read_committed(spark, target, "batch", source.schema).groupBy("batch").agg(F.count("*").alias("held"))
+    left = due.join(held, "batch", "left").filter("held is null or held <> n").select("batch").collect()
+    for i in sorted(r.batch for r in left)[:stop_after]:
+        part = source.filter(F.col(key).isNull() if i == batches else F.col(key).isNotNull())
+        if 0 < i < batches:
+            part = part.filter(F.col(key) >= low + i * width)
+        if i < batches - 1:
+            part = part.filter(F.col(key) < low + (i + 1) * width)
         attempt = write_attempt(part, target, "batch", i)
         commit_attempt(spark, target, "batch", i, attempt)
-        written += 1
     return read_completed(spark, target, source)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +37,17 @@ def check_layout(df: DataFrame, spec: Table) -> None:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``/``name``.parquet, refusing another layout.
 
-    Only the Parquet footers are consulted for the check; no rows are read.
+    Only Parquet footers are consulted for the check, those of all files of
+    the table; no rows are read. A file that merely lacks a column which other
+    files have isn't noticed.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    try:
+        df = spark.read.option("mergeSchema", True).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    except Py4JJavaError as error:
+        message = error.java_exception.getMessage() or ""
+        if "CANNOT_MERGE_SCHEMAS" not in message:
+            raise
+        raise SchemaMismatch(f"{name}: files have different types: {message}") from error
     if name in TABLES:
         check_layout(df, TABLES[name])
     return df

@@ -23,10 +23,10 @@ def test_coercion_of_quoted_values(spark):
     value, bad = to_bigint(F.col("t"))
     got = [(r.v, r.b) for r in df.select(value.alias("v"), bad.alias("b")).collect()]
     assert got == [(77, False), (None, True), (None, True), (None, False), (12, False)]
-    d = spark.createDataFrame([("1.005",), ("-1.005",), ("123456789012.00",)], "t string")
+    d = spark.createDataFrame([("1.005",), ("-1.005",), ("123456789012.00",), ("1.0049999999999999",)], "t string")
     value, bad = to_decimal(F.col("t"))
     got = [(str(r.v) if r.v is not None else None, r.b) for r in d.select(value.alias("v"), bad.alias("b")).collect()]
-    assert got == [("1.01", False), ("-1.01", False), (None, True)]
+    assert got == [("1.01", False), ("-1.01", False), (None, True), ("1.00", False)]
     dates = spark.createDataFrame([("2021-02-30",), ("2021",), ("2024-02-29",)], "t string")
     value, bad = to_date(F.col("t"))
     got = [(r.v, r.b) for r in dates.select(value.alias("v"), bad.alias("b")).collect()]
@@ -54,6 +54,17 @@ def test_missing_ids_go_above_explicit_ids_and_high_water(spark, parts):
     assert again == sorted((r[0], r[1]) for r in got)
 
 
+def test_many_missing_ids_are_distinct_without_reused_shuffles(spark):
+    n = 2_000_000
+    df = spark.range(0, n, 1, 8).select(F.lit(None).cast("bigint").alias("id"), F.sha1(F.col("id").cast("string")).alias("email"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = changes.assign_ids(df, "id").agg(F.min("id"), F.max("id"), F.count_distinct("id")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == (1, n, n)
+
+
 def test_deleted_top_id_is_never_reused(spark, workdir):
     table = workdir + "/users"
     first = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, email string")

@@ -1,12 +1,15 @@
 """Integrity rules find planted faults and pass clean rows."""
 
 import decimal
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopkeep.operators import checks
 from shopkeep.plans import integrity, loads
 from shopkeep.schema import TABLES, Link
+from shopkeep.sources.batches import BatchRejected
 from tests.shopdata import write_shop
 
 
@@ -100,7 +103,6 @@ def test_batch_load_stores_nothing_when_one_row_is_bad(spark, workdir):
     got = loads.load_pickup_points_batch(spark, folder, out=out).collect()
     assert [(r.rule, r.column_name, r.row_key, r.value) for r in got] == [("not_null", "phone", "2", None)]
     assert not (spark.read.parquet(out + "/_check/violations").count() == 0)
-    import os
     assert not os.path.exists(out + "/pickup_points")
 
 
@@ -134,3 +136,21 @@ def test_collation_equates_unicode_forms_but_not_spaces_or_hyphens(spark):
     )
     got = sorted(r.user_id for r in checks.colliding_rows(cards, F.col("bank_card_number"), text=True).collect())
     assert got == [2, 4]
+
+
+def test_later_batches_are_compared_with_stored_rows(spark, workdir):
+    out = workdir + "/out"
+    first = write_shop(spark, workdir + "/a", pickup_points=[{"id": 1, "phone": 5}])
+    second = write_shop(spark, workdir + "/b", pickup_points=[{"id": 2, "phone": 5}])
+    assert loads.load_pickup_points_batch(spark, first, out=out).count() == 0
+    assert loads.load_pickup_points_batch(spark, second, out=out).count() == 0
+    refused = loads.load_pickup_points_batch(spark, first, out=out).collect()
+    assert [(r.rule, r.value) for r in refused] == [("primary_key_stored", "1")]
+    assert sorted(r.id for r in spark.read.parquet(out + "/pickup_points").collect()) == [1, 2]
+
+
+def test_price_guard_raises_its_message_and_stores_nothing(spark, workdir):
+    shop = write_shop(spark, workdir + "/in", products=[{"id": 1, "price": "30000.01"}])
+    with pytest.raises(BatchRejected, match=loads.GUARD_MESSAGE):
+        loads.insert_products_guarded(spark.read.parquet(shop + "/products.parquet"), workdir + "/products", workdir)
+    assert not os.path.exists(workdir + "/products")

@@ -46,6 +46,17 @@ def test_restart_after_stop_equals_one_run(spark, sf001, workdir):
     assert rows_of(done) == rows_of(purchases)
 
 
+def test_a_resumed_load_keeps_its_ranges_while_the_source_grows(spark, sf001, workdir):
+    purchases = spark.read.parquet(f"{sf001}/purchases.parquet")
+    target = workdir + "/load"
+    early = purchases.filter("id between 200 and 700 and id % 7 <> 0")
+    batches.restartable_load(early, target, "id", 8, stop_after=2)
+    batches.restartable_load(early, target, "id", 4)
+    unkeyed = purchases.limit(3).withColumn("id", F.lit(None).cast("bigint"))
+    grown = purchases.unionByName(unkeyed)
+    assert rows_of(batches.restartable_load(grown, target, "id", 4)) == rows_of(grown)
+
+
 def test_second_append_adds_nothing(spark, sf001, workdir):
     out = workdir + "/inc"
     purchases = spark.read.parquet(f"{sf001}/purchases.parquet")
@@ -93,6 +104,17 @@ def test_reader_refuses_other_layouts(spark, workdir):
         read_table(spark, workdir + "/extra", "catalogs")
 
 
+def test_reader_checks_every_file_of_a_table(spark, workdir):
+    for name, schema in (("catalogs", "id bigint, other string"), ("users", "id string")):
+        table = f"{workdir}/{name}.parquet"
+        spark.createDataFrame([], TABLES[name].schema).write.parquet(table)
+        spark.createDataFrame([], schema).write.mode("append").parquet(table)
+    with pytest.raises(SchemaMismatch, match="catalogs: column other is not declared"):
+        read_table(spark, workdir, "catalogs")
+    with pytest.raises(SchemaMismatch, match="users: files have different types"):
+        read_table(spark, workdir, "users")
+
+
 def test_read_report_counts_rows_and_nulls(spark, sf001):
     rows = {r.table_name: (r.rows, r.null_cells) for r in read_shop_tables(spark, sf001).collect()}
     assert set(rows) == set(TABLES)
