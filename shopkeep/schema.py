@@ -253,6 +253,36 @@ TABLES: dict[str, Table] = {
     )
 }
 
+# Tables that only reports read; the shop's rules and batch loads don't cover them.
+REPORT_TABLES: dict[str, Table] = {
+    t.name: t
+    for t in (
+        Table(
+            "storehouses",
+            "Warehouses",
+            (_id("id", "Warehouse id"), Column("name", "string", "Warehouse name", max_chars=255), *_audit()),
+            key=("id",),
+        ),
+        Table(
+            "orders_storehouses",
+            "The warehouse that serves an order",
+            (_id("order_id", "Order"), _id("storehouse_id", "Serving warehouse")),
+            key=("order_id",),
+        ),
+        Table(
+            "price_changes",
+            "Log of product prices",
+            (
+                _id("id", "Log entry id"),
+                _id("product_id", "Priced product"),
+                Column("price", "decimal(11,2)", "Price from then on"),
+                Column("changed_at", "timestamp_ntz", "When the price took effect"),
+            ),
+            key=("id",),
+        ),
+    )
+}
+
 
 @dataclass(frozen=True)
 class Link:

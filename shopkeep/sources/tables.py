@@ -6,7 +6,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopkeep.schema import TABLES, Table
+from shopkeep.schema import REPORT_TABLES, TABLES, Table
 
 
 class SchemaMismatch(ValueError):
@@ -48,8 +48,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         if "CANNOT_MERGE_SCHEMAS" not in message:
             raise
         raise SchemaMismatch(f"{name}: files have different types: {message}") from error
-    if name in TABLES:
-        check_layout(df, TABLES[name])
+    spec = TABLES.get(name) or REPORT_TABLES.get(name)
+    if spec:
+        check_layout(df, spec)
     return df
 
 

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 SHOP_TABLES = ["users", "bank_cards", "catalogs", "products", "waiting_list", "shop_orders", "orders_products",
-               "purchases", "users_purchases", "pickup_points", "storehouses_products", "reviews"]
+               "purchases", "users_purchases", "pickup_points", "storehouses_products", "reviews",
+               "storehouses", "orders_storehouses", "price_changes"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,19 @@ import os
 
 import pytest
 
-from shopkeep.plans import customers, integrity, maintenance, orders, reviews, sections, shop_reports, stock, storage
+from shopkeep.plans import (
+    customers,
+    demand,
+    integrity,
+    maintenance,
+    orders,
+    prices,
+    reviews,
+    sections,
+    shop_reports,
+    stock,
+    storage,
+)
 from shopkeep.streaming import jobs
 from tests.helpers import assert_same, duck, duck_rows, rows_of
 
@@ -37,6 +49,11 @@ CASES = [
     (orders.order_value_per_user, orders.ORDER_VALUE_PER_USER_SQL),
     (orders.orders_per_month, orders.ORDERS_PER_MONTH_SQL),
     (orders.section_orders_per_month, orders.SECTION_ORDERS_PER_MONTH_SQL),
+    (prices.section_price_history, prices.SECTION_PRICE_HISTORY_SQL),
+    (prices.section_revenue_by_month, prices.SECTION_REVENUE_BY_MONTH_SQL),
+    (demand.stock_turnover, demand.STOCK_TURNOVER_SQL),
+    (demand.customer_retention, demand.CUSTOMER_RETENTION_SQL),
+    (demand.products_ordered_together, demand.PRODUCTS_ORDERED_TOGETHER_SQL),
     (stock.stock_by_product, stock.STOCK_BY_PRODUCT_SQL),
     (stock.stock_per_storehouse, stock.STOCK_PER_STOREHOUSE_SQL),
     (stock.restock_notifications, stock.RESTOCK_NOTIFICATIONS_SQL),
