@@ -22,7 +22,7 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
         .agg(F.count(F.lit(1)).alias("customers"))
     )
-    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    size = F.first("customers").over(Window.partitionBy("cohort").orderBy("months_since"))
     return counts.withColumn("cohort_size", size).withColumn("retention", F.col("customers") / F.col("cohort_size"))
 
 

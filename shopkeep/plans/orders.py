@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.operators.sections import product_sections
+from shopkeep.session import stored
 from shopkeep.sources.tables import Shop
 
 
@@ -50,7 +51,9 @@ def order_value_per_user(spark: SparkSession, folder: str) -> DataFrame:
         F.count("total").alias("known"),
         F.sum("total").alias("units"),
     )
-    priced = per_line_group.join(unit_prices(shop.products), "product_id", "left")
+    # Prices are stored before the join, so that Spark can split a best seller's lines.
+    prices = stored(unit_prices(shop.products), "unit-prices")
+    priced = per_line_group.join(prices, "product_id", "left")
     headers = shop.shop_orders.distinct().select(F.col("id").alias("order_id"), "user_id")
     joined = priced.join(headers, "order_id")
     value = F.when(F.col("price").isNotNull(), F.col("units").cast("decimal(20,0)") * F.col("price"))

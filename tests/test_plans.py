@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from shopkeep.plans import customers, integrity, orders, reviews, sections, shop_reports, stock
+from shopkeep.plans import customers, demand, integrity, orders, prices, reviews, sections, shop_reports, stock
+from tests.shopdata import write_shop
 
 REPORTS = [
     shop_reports.cardholders, shop_reports.purchases_matching_section_id, shop_reports.purchases_in_section,
@@ -22,6 +23,8 @@ REPORTS = [
     stock.restock_notifications, stock.waiting_demand_out_of_stock, reviews.product_review_summary,
     reviews.reviews_by_buyers, integrity.check_foreign_keys, integrity.check_primary_keys,
     integrity.check_unique_contacts, integrity.check_required_columns, integrity.check_column_domains,
+    prices.section_price_history, prices.section_revenue_by_month, demand.stock_turnover,
+    demand.customer_retention, demand.products_ordered_together,
 ]
 
 
@@ -87,3 +90,37 @@ def test_no_window_over_a_whole_table(spark, data_root, query):
     plan = plan_of(query(spark, os.path.join(data_root, "sf0.001")))
     for arguments in window_arguments(plan):
         assert _bracket_groups(arguments) == 3, arguments
+
+
+SPLIT_EARLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
+
+@pytest.fixture
+def early_splits(spark):
+    before = {key: spark.conf.get(key, None) for key in SPLIT_EARLY}
+    for key, value in SPLIT_EARLY.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_lines_of_a_best_seller_are_split(spark, workdir, early_splits):
+    lines = [{"id": i, "order_id": i, "product_id": 7 if i % 3 else i % 40, "total": i * 7919 % 1000} for i in range(1, 9001)]
+    folder = write_shop(
+        spark,
+        workdir,
+        products=[{"id": i, "price": i} for i in range(1, 41)],
+        orders_products=lines,
+        shop_orders=[{"id": i, "user_id": i % 50} for i in range(1, 9001)],
+    )
+    report = orders.order_value_per_user(spark, folder)
+    report.collect()
+    assert "SortMergeJoin(skew=true)" in report._jdf.queryExecution().executedPlan().toString()
