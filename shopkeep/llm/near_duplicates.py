@@ -5,11 +5,16 @@ of the 32-bit numbers: the first scatters the shingles, the second, shifted
 circularly by 0, 1, 2, ... places, gives one minimum per shift. Documents that
 agree in a whole band of minima are candidates.
 
-Groups of near copies can hold a large part of a corpus, so candidates of a band
-are never paired with one another. Equal sets are merged first. In each bucket a
-few central documents (those found in the largest buckets overall, hence nearest
-to what the group has in common) are compared with all others on the full sets,
-and the confirmed links are joined into components.
+Groups of near copies can hold a large part of a corpus, so most of a group must
+come together without pairing all its members. Equal sets are merged first. In
+each bucket a few central documents (those found in the largest buckets overall,
+hence nearest to what the group has in common) are compared with all others on
+the full sets, and the confirmed links are joined into components.
+
+Where a bucket still holds several components, its members are then searched for
+every link between them. Sets that are similar enough share one of their rarest
+shingles, and what the places of that shingle leave over must suffice for the
+similarity; all pairs for which both hold are compared on the full sets.
 """
 
 from __future__ import annotations
@@ -28,6 +33,8 @@ from shopkeep.session import stored
 BANDS, ROWS = 25, 5
 #: Central documents with which the members of a bucket are compared.
 CENTRES = 12
+#: Shingles are counted in so many slots (as a power of two) to tell rare ones from frequent ones.
+SLOT_BITS = 20
 
 
 def _scatter(x: np.ndarray, a: int, b: int) -> np.ndarray:
@@ -101,11 +108,15 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id bigint, shingles array<bigint>")
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` worth comparing, from one row (``doc_id``, ``bands``) for each distinct set."""
+def band_members(sets: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and size ``n`` of every bucket of several sets, from one row (``doc_id``, ``bands``) for each."""
     keys = sets.select("doc_id", F.explode("bands").alias("key"))
     shared = stored(keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "shared-bands")
-    members = stored(keys.join(shared, "key"), "band-members")
+    return stored(keys.join(shared, "key"), "band-members")
+
+
+def central_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of every member of a bucket with the bucket's central documents."""
     weight = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     centres = (
         members.join(weight, "doc_id")
@@ -120,12 +131,83 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     )
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have a Jaccard similarity of at least ``percent`` / 100."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The ids grow with the corpus, so they are never broadcast, also while they are few.
-    sets = shingle_sets(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi"), size)
-    sets = stored(sets.dropDuplicates(["doc_id"]), "shingle-sets")
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, size ``n`` of its set, and ``rarest``: its rarest shingles, one of which any similar set has too.
+
+    The first ``n_short`` of them suffice for a similar set that isn't smaller.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            shingles = batch.column("shingles").flatten().to_numpy().view(np.uint64)
+            seen += np.bincount((shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(seen))
+        slots = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots])], ["slot", "n"])
+
+    counts = sets.select("shingles").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    table = counts.toArrow()
+    frequency = np.zeros(1 << SLOT_BITS, np.int64)
+    frequency[table.column("slot").to_numpy()] = table.column("n").to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, sizes, short, rarest = batch.column("shingles"), [], [], []
+            for i in range(batch.num_rows):
+                mine = shingles[i].values.to_numpy().view(np.uint64)
+                n = len(mine)
+                order = np.lexsort((mine, shared.value[(mine >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]))
+                sizes.append(n)
+                short.append(n + 1 + -2 * percent * n // (100 + percent))
+                rarest.append(mine[order[: n + 1 + -percent * n // 100]].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(short, pa.int64()),
+                    pa.array(rarest, pa.list_(pa.int64())),
+                ],
+                ["doc_id", "n", "n_short", "rarest"],
+            )
+
+    return sets.select("doc_id", "shingles").mapInArrow(
+        pick, "doc_id bigint, n bigint, n_short bigint, rarest array<bigint>"
+    )
+
+
+def pairs_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a`` < ``b`` that may be similar, of different ``groups``, among members of buckets with several groups."""
+    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("group")
+    )
+    grouped = stored(grouped, "grouped-members")
+    mixed = stored(grouped.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).filter("a <> b"), "mixed-bands")
+    several = grouped.join(mixed.select("key"), "key").select("doc_id", "group").distinct()
+    rows = rarest_shingles(sets, percent).join(several.hint("merge"), "doc_id")
+    rows = rows.select("doc_id", "group", "n", "n_short", F.posexplode("rarest").alias("at", "shingle"))
+    rows = stored(rows.withColumn("short", F.col("at") < F.col("n_short")).drop("n_short"), "rarest-shingles")
+    # Members of a shingle's largest group are compared only with those of its other groups.
+    sizes = rows.groupBy("shingle", "group").agg(F.count("*").alias("size"), F.max("short").alias("short"))
+    largest = sizes.groupBy("shingle").agg(
+        F.max_by("group", F.struct("size", "group")).alias("largest"), F.count("*").alias("many"), F.max("short").alias("short")
+    )
+    largest = stored(largest.filter("many > 1 and short").select("shingle", "largest"), "shared-shingles")
+    rows = stored(rows.join(largest, "shingle").withColumn("inner", F.col("group") == F.col("largest")), "shared-rarest")
+    sides = F.when(F.col("inner"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    small = rows.filter("short").select("shingle", F.explode(sides).alias("inner"), *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "group", "n", "at")])
+    left = F.least(F.col("n") - F.col("at"), F.col("n_a") - F.col("at_a"))
+    return (
+        small.join(rows, ["shingle", "inner"])
+        .filter("group_a <> group and n_a <= n")
+        .filter((100 + percent) * left >= percent * (F.col("n") + F.col("n_a")))
+        .select(F.least("doc_id_a", "doc_id").alias("a"), F.greatest("doc_id_a", "doc_id").alias("b"))
+        .distinct()
+    )
+
+
+def confirmed_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle ``sets`` have a Jaccard similarity of at least ``percent`` / 100."""
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
@@ -182,8 +264,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")),
         "distinct-sets",
     )
-    links = confirmed_links(docs, stored(candidate_pairs(sets.filter("doc_id is not null")), "pairs"), size, percent)
-    groups = components(links)
+    members = band_members(sets.filter("doc_id is not null"))
+    # The ids grow with the corpus, so they are never broadcast, also while they are few.
+    ids = members.select("doc_id").distinct().hint("merge")
+    shingles = shingle_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), size)
+    shingles = stored(shingles.dropDuplicates(["doc_id"]), "shingle-sets")
+    links = confirmed_links(shingles, stored(central_pairs(members), "pairs"), percent)
+    groups = stored(components(links), "groups")
+    pairs = stored(pairs_between_groups(members, groups, shingles, percent), "pairs-between-groups")
+    found = stored(confirmed_links(shingles, pairs, percent), "links-between-groups")
+    if not found.isEmpty():
+        groups = components(found.union(groups.select("node", "component")))
     of_set = stored(
         sets.select("digest", "doc_id")
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")

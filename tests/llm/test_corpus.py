@@ -71,6 +71,17 @@ def test_near_duplicate_groups_follow_all_links(docs, rows):
     assert len(set(group.values())) < len(group) - 10
 
 
+def test_near_copies_within_a_family_of_less_similar_texts_are_all_found(spark):
+    # 80 pairs at 0.82 whose texts all share a template, at 0.74 to each other; a shingle is one word.
+    texts = [
+        (2 * pair + i, " ".join([f"all{k}" for k in range(154)] + [f"pair{pair}x{k}" for k in range(9)] + [f"own{pair}x{i}x{k}" for k in range(18)]))
+        for pair in range(80)
+        for i in range(2)
+    ]
+    got = near_duplicate_groups(spark.createDataFrame(texts, "doc_id bigint, text string"), 1, 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in texts}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "src bigint, dst bigint")).collect()}
