@@ -20,6 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopkeep.llm.near_duplicates import near_duplicate_groups
+from shopkeep.session import stored
+
 #: Characters of a sequence, about four thousand tokens.
 CAPACITY = 16_384
 SHARD_ROWS = 20_000
@@ -69,11 +72,12 @@ def _source_slots(docs: DataFrame) -> DataFrame:
     return sizes.filter("source is not null").select("source", F.greatest(F.lit(1), share).cast("int").alias("slots"))
 
 
-def packed_sequences(docs: DataFrame, cluster: Column) -> DataFrame:
+def packed_sequences(docs: DataFrame, cluster: Column, merged: DataFrame | None = None) -> DataFrame:
     """Assign all of ``docs`` (``doc_id``, ``text``, ``source``) to sequences of at most ``CAPACITY`` characters.
 
     ``cluster`` names the duplicate cluster of a row; null conflicts with nothing,
-    and so does a null source. Returns one row per part: ``doc_id``, ``start`` and
+    and so does a null source. ``merged`` gives some clusters (``cluster``) the one
+    that they are part of (``into``). Returns one row per part: ``doc_id``, ``start`` and
     ``length`` in the text, and ``shard``, ``sequence`` and ``position`` where it
     goes. Null and empty texts take no room and are left out; repeated rows are
     each placed, in different sequences.
@@ -94,6 +98,8 @@ def packed_sequences(docs: DataFrame, cluster: Column) -> DataFrame:
     )
     slots = _source_slots(docs)
     rows = docs.select("doc_id", "source", cluster.alias("cluster"), F.explode(parts).alias("part"))
+    if merged is not None:
+        rows = rows.join(merged, "cluster", "left").withColumn("cluster", F.coalesce("into", "cluster"))
     rows = rows.join(slots, "source", "left").select(
         "doc_id",
         F.xxhash64("source", F.pmod(F.xxhash64("doc_id"), "slots")).alias("source"),
@@ -131,7 +137,14 @@ def same_text() -> Column:
     return F.xxhash64("text")
 
 
+def near_texts(docs: DataFrame) -> DataFrame:
+    """The clusters of ``same_text`` that are near copies of another one (``cluster``), and that one (``into``)."""
+    texts = docs.select(same_text().alias("doc_id"), "text").dropDuplicates(["doc_id"])
+    groups = near_duplicate_groups(stored(texts, "distinct-texts"))
+    return stored(groups.filter("not kept").selectExpr("doc_id as cluster", "component_id as into"), "near-texts")
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into training sequences, copies apart from each other."""
+    """All documents packed into training sequences, copies and near copies apart from each other."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source")
-    return packed_sequences(docs, same_text())
+    return packed_sequences(docs, same_text(), near_texts(docs))

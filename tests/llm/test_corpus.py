@@ -12,7 +12,7 @@ from shopkeep.llm.contamination import benchmark_matches, covered_words
 from shopkeep.llm.fingerprints import fingerprint, likeness, with_next
 from shopkeep.llm.languages import fit_trigrams, page_languages
 from shopkeep.llm.near_duplicates import components, near_duplicate_groups
-from shopkeep.llm.packing import CAPACITY, packed_sequences, same_text
+from shopkeep.llm.packing import CAPACITY, packed_documents, packed_sequences, same_text
 from shopkeep.llm.pages import extract_main_text, main_text
 from shopkeep.llm.repeats import cover_anchors, repeated_passages, suffix_anchors, with_passages, without_passages
 from shopkeep.llm.secrets import demanded_trigrams, find_secrets, redacted
@@ -188,6 +188,18 @@ def test_packing_places_every_character_once_and_keeps_copies_apart(docs, rows):
         assert len(set(inside)) == len(inside)
 
 
+def test_packing_keeps_near_copies_apart(spark, workdir):
+    rng = random.Random(7)
+    base = words(rng, 150)
+    texts = [(None if i == 3 else i, " ".join([*base, f"changed{i}"]), None) for i in range(12)]
+    texts += [(100 + i, " ".join(words(rng, 150)), None) for i in range(12)]
+    spark.createDataFrame(texts, "doc_id bigint, text string, source string").write.parquet(f"{workdir}/documents.parquet")
+    got = packed_documents(spark, workdir).collect()
+    assert len(got) == 24
+    near = [(r.shard, r.sequence) for r in got if r.doc_id is None or r.doc_id < 100]
+    assert len(near) == len(set(near)) == 12
+
+
 def test_toxicity_is_learnt_from_labels(spark):
     rng = random.Random(5)
     bad = ["grobnik", "grobnox", "fuliment", "fulimast"]  # invented insults
