@@ -2,14 +2,16 @@
 
 Markup names much of what surrounds an article: navigation, headers, footers,
 asides, forms, and containers whose class or id says advert, comments and so on.
-Blocks inside an article element are its text. All other blocks are judged twice.
-First, many stop words mean prose and many linked words mean a list of links.
-Then blocks too short to tell follow their nearest decided neighbours.
+All other blocks are judged twice, those of articles too. First, many stop words
+mean prose and many linked words mean a list of links. Then blocks too short to
+tell follow their nearest decided neighbours on the same side of an article
+element's bounds; within one they are dropped only between two lists of links.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from html import unescape
 
@@ -53,7 +55,7 @@ NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)
 
 
 def _blocks(html: str) -> Iterator[tuple[str, int, bool]]:
-    """Text, number of linked characters, and whether it is article text by markup, for blocks outside surroundings."""
+    """Text, number of linked characters, and whether it stands in an article element, for blocks outside surroundings."""
     open_: list[tuple[str, bool, bool]] = []
     text: list[str] = []
     linked = links = at = 0
@@ -104,34 +106,42 @@ def _blocks(html: str) -> Iterator[tuple[str, int, bool]]:
         yield "".join(text), linked, bool(open_ and open_[-1][2])
 
 
+def _verdict(text: str, linked: int) -> bool | None:
+    """Whether a block is prose, by itself; None if that can't be told."""
+    if linked > LINK_SHARE * len(text):
+        return False
+    words = text.lower().split()
+    stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+    return True if len(words) >= LONG_WORDS and stops >= STOP_SHARE else None
+
+
+def _settled(verdicts: list[bool | None], article: bool, alone: bool) -> Iterator[bool]:
+    """Verdicts in which undecided blocks follow their neighbours, or are ``alone`` if none is decided."""
+    decided = [i for i, v in enumerate(verdicts) if v is not None]
+    for i, verdict in enumerate(verdicts):
+        if verdict is None:
+            after = bisect_left(decided, i)
+            sides = decided[max(0, after - 1) : after + 1]
+            near = min((abs(i - j) for j in sides), default=0)
+            if article:
+                verdict = len(sides) < 2 or any(verdicts[j] for j in sides)
+            else:
+                verdict = any(verdicts[j] for j in sides if abs(i - j) == near) if sides else alone
+        yield bool(verdict)
+
+
 def main_text(html: str | None) -> str:
     """The article's text: white space within a block becomes one space, and so do the bounds of blocks."""
     blocks = [(" ".join(t.split()), linked, article) for t, linked, article in _blocks(html or "")]
     blocks = [b for b in blocks if b[0]]
-    if any(article for _, _, article in blocks):
-        return " ".join(t for t, _, article in blocks if article)
-    verdicts: list[bool | None] = []
-    for text, linked, _ in blocks:
-        words = text.lower().split()
-        stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-        if linked > LINK_SHARE * len(text):
-            verdicts.append(False)
-        elif len(words) >= LONG_WORDS:
-            verdicts.append(stops >= STOP_SHARE or None)
-        else:
-            verdicts.append(None)
-    decided = [i for i, v in enumerate(verdicts) if v is not None]
-    kept = []
-    for i, (text, _, _) in enumerate(blocks):
-        if verdicts[i] is None:
-            near = min((abs(i - j) for j in decided), default=0)
-            sides = [verdicts[j] for j in (i - near, i + near) if 0 <= j < len(blocks) and verdicts[j] is not None]
-            keep = any(sides) if sides else True
-        else:
-            keep = bool(verdicts[i])
-        if keep:
-            kept.append(text)
-    return " ".join(kept)
+    kept: dict[int, str] = {}
+    for inside in (True, False):
+        places = [i for i, b in enumerate(blocks) if b[2] == inside]
+        verdicts = [_verdict(*blocks[i][:2]) for i in places]
+        # Short blocks outside an article that has text are most likely its surroundings.
+        keep = list(_settled(verdicts, inside, alone=not kept))
+        kept |= {i: blocks[i][0] for i, k in zip(places, keep) if k}
+    return " ".join(kept[i] for i in sorted(kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

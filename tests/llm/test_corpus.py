@@ -157,6 +157,10 @@ def test_main_text_drops_surroundings():
     assert main_text(page) == "Big news A & bold move now Short."
     prose = "The cat is on the mat and it was in the house for a day with the dog."
     assert main_text(f"<div><p>{prose}</p><p>Indeed.</p></div><p><a>one</a> <a>two</a></p>") == f"{prose} Indeed."
+    teaser = "<article><h2>Next</h2><a href=x>Read the next story</a></article>"
+    assert prose in main_text(f"<div><p>{prose}</p></div>{teaser}") and "Read" not in main_text(f"<div><p>{prose}</p></div>{teaser}")
+    links = "<ul><li><a href=x>one</a><li><a href=y>two</a></ul>"
+    assert main_text(f"<main><h1>News</h1>{links}<p>Short.</p><p>{prose}</p>{links}</main><div>Top</div>") == f"News Short. {prose}"
     assert main_text(None) == main_text("") == main_text("<p>") == ""
 
 
