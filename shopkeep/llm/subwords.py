@@ -30,8 +30,8 @@ from shopkeep.llm.words import pieces
 
 #: Stands for the end of a word; the vocabulary's alphabet has no white space.
 _END = " "
-#: Runs of text without white space whose ids a task remembers, and their greatest length.
-REMEMBERED, SHORT = 1 << 18, 64
+#: Runs of text without white space whose ids a task remembers.
+REMEMBERED = 1 << 19
 
 _NEVER = 1 << 62
 
@@ -82,7 +82,9 @@ class WordEndBpe:
                 self.automaton.add_word(text, (len(text), token))
         self.automaton.make_automaton()
         self.stay_apart = lru_cache(REMEMBERED)(self._apart)
+        self.word = lru_cache(REMEMBERED // 2)(self._word)
         self._remembered: dict[str, bytes] = {}
+        self._length = 0
 
     def _apart(self, left: int, right: int, until: int = _NEVER) -> bool:
         """Whether no merge of a rank below ``until`` joins a part that ends ``left`` with one that begins ``right``.
@@ -104,19 +106,23 @@ class WordEndBpe:
                 return True
             _, x, x_ends = self.parts[x]
 
-    def word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> list[int]:
         """The ids of one word in the vocabulary's alphabet."""
-        last: list = [None] * (len(word) + 2)
-        for end, (size, token) in self.automaton.iter(word + _END):
-            if last[end + 1] is None:
-                start = end + 1 - size
-                if not start or (last[start] and self.stay_apart(last[start][1], token)):
-                    last[end + 1] = (start, token)
-        found, at = [], len(word) + 1
+        word += _END
+        last, starts = [-1] * (len(word) + 1), [0] * (len(word) + 1)
+        stay_apart = self.stay_apart
+        for end, (size, token) in self.automaton.iter(word):
+            end += 1
+            if last[end] < 0:
+                start = end - size
+                if not start or (last[start] >= 0 and stay_apart(last[start], token)):
+                    last[end], starts[end] = token, start
+        found, at = [], len(word)
         while at:
-            at, token = last[at]
-            found.append(token)
-        return found[::-1]
+            found.append(last[at])
+            at = starts[at]
+        found.reverse()
+        return found
 
     def _run(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
@@ -134,18 +140,15 @@ class WordEndBpe:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers; words met before are looked up."""
-        known, found = self._remembered, []
-        if len(known) > REMEMBERED:
-            known.clear()
+        if len(self._remembered) > REMEMBERED or self._length > REMEMBERED * 32:
+            self._remembered, self._length = {}, 0
+        known = self._remembered
         # No word, and no change that comes before the split into words, reaches across ASCII white space.
-        for run in re.split("[ \t\n\r]+", text):
-            ids = known.get(run)
-            if ids is None:
-                ids = self._run(run)
-                if len(run) <= SHORT:
-                    known[run] = ids
-            found.append(ids)
-        return b"".join(found)
+        runs = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        for run in set(runs).difference(known):
+            known[run] = self._run(run)
+            self._length += len(run)
+        return b"".join([known[run] for run in runs])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of every list of ids: the tokens joined by spaces, word-end marks and special tokens included."""
