@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,7 +35,7 @@ from shopkeep.llm.words import pieces
 from shopkeep.session import stored
 
 #: Text aligned at once, and words whose tokens a task remembers.
-PIECE_BYTES, REMEMBERED = 4 << 20, 1 << 18
+PIECE_BYTES, REMEMBERED = 2 << 20, 200_000
 #: Groups with more links than this are counted by distinct ids.
 MANY_LINKS = 256
 
@@ -109,7 +110,7 @@ class Aligner:
         for word, a, b in zip(words, encoded, self.b.encode(words, num_threads=1)):
             a, there = a.ids, (" " + word).encode()
             same = b"".join([self.a_bytes[i] for i in a]) == there == b"".join([self.b_bytes[i] for i in b])
-            self._remembered[word] = (np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()) if same else None
+            self._remembered[word] = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
 
     def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
         """Ids by A and B, as 32-bit integers, of a space and each text; none if either doesn't give back the text."""
