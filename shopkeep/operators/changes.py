@@ -146,6 +146,24 @@ def cascade_update(
     return changed
 
 
+def redirect_references(
+    tables: Mapping[str, DataFrame], links: Sequence[Link], key_map: DataFrame
+) -> dict[str, DataFrame]:
+    """Change every column of ``links`` that refers to an ``old`` key of ``key_map`` to its ``new`` key.
+
+    Several old keys may share a new one; each old key occurs once. References
+    to other keys stay. Returns the ``tables`` with their original columns.
+    """
+    changed = dict(tables)
+    for link in links:
+        rows, column = changed[link.child_table], link.child_column
+        moved = key_map.select(F.col("old").alias(column), F.col("new").alias("_new"))
+        changed[link.child_table] = rows.join(moved, column, "left").select(
+            *[F.coalesce("_new", column).alias(c) if c == column else F.col(c) for c in rows.columns]
+        )
+    return changed
+
+
 def stamp_changes(
     df: DataFrame, proposed: Mapping[str, str], now: str, supplied: str | None = None
 ) -> DataFrame:
