@@ -8,6 +8,7 @@ per row and column; when the list is not empty the load stores nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -16,16 +17,18 @@ from pyspark.sql import functions as F
 
 from shopkeep.functions.text import key_text, shop_text
 from shopkeep.operators import checks
-from shopkeep.operators.changes import assign_ids
+from shopkeep.operators.changes import assign_ids, fill_defaults
 from shopkeep.schema import TABLES, Table
-from shopkeep.session import fresh_folder, shared_root
-from shopkeep.sources.batches import BatchRejected, guarded_append, table_exists
+from shopkeep.session import fresh_folder, shared_root, stored
+from shopkeep.sources.batches import BatchRejected, highest_id, insert_together, inserted_rows, key_block
 from shopkeep.sources.tables import Shop
 
 GUARD_MESSAGE = (
     "Триггер: у нас демократичные цены на детские товары. "
     "Товары из данной категории не могут стоить более 30 тысяч рублей"
 )  # the shop's price-guard error text, as the shop words it
+BATCH_TIME = "2025-01-01 00:00:00"
+VIOLATIONS = "rule string, column_name string, row_key string, value string"
 
 
 @dataclass
@@ -42,29 +45,35 @@ class BatchRules:
     price_cap: bool = False
 
 
-def _repeats_of_stored(batch: DataFrame, rules: BatchRules, table: str) -> list[DataFrame]:
-    """Rows of ``batch`` whose key or unique value the stored ``table`` already holds."""
-    stored = batch.sparkSession.read.parquet(table)
-    checked = [("primary_key", rules.key, [F.col(c) for c in rules.key])] if rules.key else []
-    checked += [("unique", [c], [shop_text(F.col(c)) if text else F.col(c)]) for c, text in rules.unique]
+def _repeats_of_stored(batch: DataFrame, rules: BatchRules, out: str) -> list[DataFrame]:
+    """Rows of ``batch`` whose key or unique value the stored table already holds.
+
+    For keys only the stored key blocks that the batch touches are read.
+    """
+    held, block = inserted_rows(batch.sparkSession, out, rules.spec), key_block(rules.spec)
     found = []
-    for rule, columns, values in checked:
+
+    def repeats(rule: str, columns: list[str], values: list[Column], rows: DataFrame) -> None:
         names = [f"_v{i}" for i in range(len(values))]
-        held = stored.select(*[v.alias(n) for v, n in zip(values, names)])
+        there = rows.select(*[v.alias(n) for v, n in zip(values, names)])
         found.append(
-            batch.withColumns(dict(zip(names, values))).join(held, names, "left_semi").select(
+            batch.withColumns(dict(zip(names, values))).join(there, names, "left_semi").select(
                 F.lit(f"{rule}_stored").alias("rule"),
                 F.lit(",".join(columns)).alias("column_name"),
                 F.col("_row_key").alias("row_key"),
                 key_text(*columns).alias("value"),
             )
         )
-    return found
 
-
-def largest_stored_id(spark: SparkSession, table: str) -> int:
-    """The largest id in the stored ``table``, 0 for a table never written."""
-    return (spark.read.parquet(table).agg(F.max("id")).first()[0] or 0) if table_exists(spark, table) else 0
+    if rules.key:
+        touched = batch.select(block.alias("key_block")).distinct()
+        low, high = touched.agg(F.min("key_block"), F.max("key_block")).first()
+        near = F.lit(False) if low is None else F.col("key_block").between(low, high)
+        nearby = held.filter(near).join(touched.filter(near), "key_block", "left_semi")
+        repeats("primary_key", rules.key, [F.col(c) for c in rules.key], nearby)
+    for c, text in rules.unique:
+        repeats("unique", [c], [shop_text(F.col(c)) if text else F.col(c)], held)
+    return found
 
 
 def batch_violations(batch: DataFrame, rules: BatchRules, out: str | None = None) -> DataFrame:
@@ -89,9 +98,8 @@ def batch_violations(batch: DataFrame, rules: BatchRules, out: str | None = None
                 key_text(*rules.key).alias("value"),
             )
         )
-    table = f"{out}/{rules.spec.name}"
-    if out and table_exists(batch.sparkSession, table):
-        parts += _repeats_of_stored(keyed, rules, table)
+    if out:
+        parts += _repeats_of_stored(keyed, rules, out)
     for column, text in rules.unique:
         hit = checks.colliding_rows(keyed, F.col(column), text)
         parts.append(
@@ -118,10 +126,10 @@ def batch_violations(batch: DataFrame, rules: BatchRules, out: str | None = None
 def load_batch(
     spark: SparkSession, batches: dict[str, DataFrame], violations: DataFrame, out: str
 ) -> DataFrame:
-    """Store the batches under ``out``/<table> if clean; return the violation list either way."""
-    targets = {f"{out}/{name}": df for name, df in batches.items()}
+    """Store the batches under ``out``/<table>, all together, if clean; return the violation list either way."""
     try:
-        return guarded_append(targets, violations, f"{out}/_check")
+        insert_together({name: (TABLES[name], rows) for name, rows in batches.items()}, violations, out)
+        return spark.createDataFrame([], violations.schema)
     except BatchRejected as rejected:
         return rejected.violations
 
@@ -140,14 +148,12 @@ def load_users_batch(spark: SparkSession, folder: str, out: str | None = None) -
     shared_root(spark)
     out = out or fresh_folder(spark, "load_users_batch")
     given = Shop(spark, folder).users.withColumn("_given", F.col("id"))
-    top = largest_stored_id(spark, f"{out}/users")
+    top = highest_id(spark, out, "users")
     batch = assign_ids(given, "id", high_water=top).drop("assigned").checkpoint()
     rules = BatchRules(
         spec,
         row_key=F.col("_given").cast("string"),
-        domain=_domain(spec, ["id", "firstname", "lastname", "email", "password_hash", "home_address",
-                              "gender"]) + [checks.RowRule("domain", "phone", F.coalesce(F.col("phone") < 0, F.lit(False)),
-                                                           F.col("phone").cast("string"))],
+        domain=_domain(spec, ["id", "firstname", "lastname", "email", "password_hash", "home_address", "gender"]),
         key=["id"],
         unique=[("email", True), ("phone", False)],
     )
@@ -187,37 +193,74 @@ def load_pickup_points_batch(spark: SparkSession, folder: str, out: str | None =
     return load_batch(spark, {"pickup_points": batch}, batch_violations(batch, rules, out), out)
 
 
-def load_products_guarded(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Insert all products as one batch under the price guard; store all or none.
+def insert_products(batch: DataFrame, out: str, now: str, by_new_id: bool = False) -> str:
+    """Insert products into the table under ``out`` as one batch; returns the insert's name.
 
-    When the guard finds a product above 30000.00 the load fails with the
-    shop's guard message; the report still lists every violation.
+    Columns that ``batch`` leaves out are filled: audit times with ``now``, ids
+    with numbers that continue from the largest one ever stored, as for rows
+    with an id of NULL or 0. Violations name a row by its id as given or, with
+    ``by_new_id``, as numbered. Raises ``BatchRejected`` and stores nothing if a row breaks a rule or repeats a
+    stored id, with the shop's own message if a price is above 30000.00.
     """
-    spec = TABLES["products"]
+    spark, spec = batch.sparkSession, TABLES["products"]
     shared_root(spark)
-    out = out or fresh_folder(spark, "load_products_guarded")
-    given = Shop(spark, folder).products.withColumn("_given", F.col("id"))
-    top = largest_stored_id(spark, f"{out}/products")
-    batch = assign_ids(given, "id", high_water=top).drop("assigned").checkpoint()
+    time = F.lit(now).cast("timestamp_ntz")
+    filled = fill_defaults(batch, spec.schema, {"created_at": time, "updated_at": time})
+    numbered = assign_ids(filled.withColumn("_given", F.col("id")), "id", high_water=highest_id(spark, out, spec.name))
+    rows = stored(numbered, "numbered-products")
     rules = BatchRules(
         spec,
-        row_key=F.col("_given").cast("string"),
+        row_key=F.col("id" if by_new_id else "_given").cast("string"),
         required=["catalog_id"],
         domain=_domain(spec, ["id", "name", "description", "catalog_id"]),
         key=["id"],
         price_cap=True,
     )
-    return load_batch(spark, {"products": batch.drop("_given")}, batch_violations(batch, rules, out), out)
+    try:
+        return insert_together({spec.name: (spec, rows.select(spec.column_names))}, batch_violations(rows, rules, out), out)
+    except BatchRejected as rejected:
+        if rejected.violations.filter("rule = 'price_cap'").isEmpty():
+            raise
+        raise BatchRejected(GUARD_MESSAGE, rejected.violations) from None
+
+
+def insert_products_in_turn(
+    spark: SparkSession, batches: Sequence[Callable[[], DataFrame]], out: str, now: str = BATCH_TIME
+) -> DataFrame:
+    """Insert product batches one after another and report what became of each.
+
+    A batch is made when its turn comes, so it may hold rows stored before.
+    Returns ``batch`` (from 1), ``rows``, ``bad_rows`` (rows that broke a rule),
+    ``stored``, the smallest and largest id that the table gave out, and the
+    table's rows afterwards.
+    """
+    spec, report = TABLES["products"], []
+    for number, make in enumerate(batches, 1):
+        batch = stored(make(), "product-batch")
+        bad, first, last = 0, None, None
+        try:
+            insert = insert_products(batch, out, now, by_new_id=True)
+            if "id" not in batch.columns:
+                new = inserted_rows(spark, out, spec).filter(F.col("insert") == insert)
+                first, last = new.agg(F.min("id"), F.max("id")).first()
+        except BatchRejected as rejected:
+            bad = rejected.violations.select("row_key").distinct().count()
+        report.append((number, batch.count(), bad, not bad, first, last, inserted_rows(spark, out, spec).count()))
+    kinds = "batch int, rows bigint, bad_rows bigint, stored boolean, first_id bigint, last_id bigint, table_rows bigint"
+    return spark.createDataFrame(report, kinds)
 
 
-def insert_products_guarded(batch: DataFrame, table: str, work: str) -> None:
-    """Insert products into ``table`` under the price guard, raising the guard's message on a breach."""
-    spec = TABLES["products"]
-    rules = BatchRules(spec, row_key=F.col("id").cast("string"), price_cap=True)
+def load_products_guarded(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Insert all products as one batch under the price guard; returns what the guard and the other rules refused.
+
+    ``insert_products`` raises the refusal as an error; this report lists it.
+    """
+    out = out or fresh_folder(spark, "load_products_guarded")
     try:
-        guarded_append({table: batch}, batch_violations(batch, rules), work)
+        insert_products(Shop(spark, folder).products, out, BATCH_TIME)
+        return spark.createDataFrame([], VIOLATIONS)
     except BatchRejected as rejected:
-        raise BatchRejected(GUARD_MESSAGE, rejected.violations) from None
+        return rejected.violations
 
 
 def load_purchases_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -10,15 +10,17 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from shopkeep.schema import Table
 from shopkeep.session import shared_root
 
 
 HIGH_WATER = "_high_water"  # side folder holding a table's id high-water mark
+INSERTS = "_inserts"  # ledger of the inserts into the tables of one folder
 LEDGER = "_ledger"  # side folder listing the completed batches of a load
 RANGES = "_ranges"  # side folder holding the key ranges of a restartable load
 
@@ -61,25 +63,6 @@ def store_with_high_water(batch: DataFrame, table: str, key: str) -> int:
     return mark
 
 
-def guarded_append(batches: dict[str, DataFrame], violations: DataFrame, work: str) -> DataFrame:
-    """Append every batch (table folder -> rows) only if ``violations`` is empty.
-
-    The violation list is written once to a new folder under ``work`` and read back, so the
-    rules run a single time and the verdict matches what is returned. On any
-    violation ``BatchRejected`` is raised and no table receives a row;
-    otherwise all batches are appended and the (empty) list is returned.
-    """
-    spark = violations.sparkSession
-    listed = f"{work}/violations/batch={uuid.uuid4().hex}"
-    violations.write.mode("error").parquet(listed)
-    found = spark.read.parquet(listed)
-    if found.limit(1).count():
-        raise BatchRejected(f"batch rejected; violations are listed in {listed}", found)
-    for table, batch in batches.items():
-        batch.write.mode("append").parquet(table)
-    return found
-
-
 ID_BLOCK = 1 << 20  # ids per partition folder of an idempotently appended table
 
 
@@ -107,6 +90,64 @@ def append_new_ids(batch: DataFrame, table: str, key: str = "id", block: int = I
     return n
 
 
+def _inserts_into(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """Ledger entries of ``table``: ``insert`` and ``mark``, the largest id ever stored."""
+    path = f"{root}/{INSERTS}"
+    return spark.read.parquet(path).filter(F.col("table") == table) if table_exists(spark, path) else None
+
+
+def highest_id(spark: SparkSession, root: str, table: str) -> int:
+    """The largest id that ``table`` under ``root`` ever held; deleting rows doesn't lower it."""
+    entries = _inserts_into(spark, root, table)
+    return (entries.agg(F.max("mark")).first()[0] or 0) if entries is not None else 0
+
+
+def inserted_rows(spark: SparkSession, root: str, spec: Table) -> DataFrame:
+    """All rows that finished inserts stored in ``spec``'s table, with ``insert`` and ``key_block``.
+
+    The table is stored by blocks of its first key column, so a filter or a
+    semi-join on ``key_block`` reads only these.
+    """
+    kinds = T.StructType([*spec.schema.fields, T.StructField("insert", T.StringType()), T.StructField("key_block", T.LongType())])
+    entries = _inserts_into(spark, root, spec.name)
+    done = [r["insert"] for r in entries.select("insert").collect()] if entries is not None else []
+    if not done:
+        return spark.createDataFrame([], kinds)
+    base = f"{root}/{spec.name}"
+    return spark.read.schema(kinds).option("basePath", base).parquet(*[f"{base}/insert={i}" for i in done])
+
+
+def key_block(spec: Table) -> Column:
+    return F.floor(F.col(spec.key[0]) / F.lit(ID_BLOCK)).cast("bigint")
+
+
+def insert_together(batches: dict[str, tuple[Table, DataFrame]], violations: DataFrame, root: str) -> str:
+    """Store the rows of one or several tables under ``root``, all at once, or none if there are ``violations``.
+
+    The violation list is written once and read back, so the rules run a single
+    time. Rows of every table are written first and count only with the one
+    ledger entry that follows; a stop before it leaves files that no reader of
+    ``inserted_rows`` sees. Raises ``BatchRejected`` on violations. Returns the
+    insert's name.
+    """
+    spark, insert = violations.sparkSession, uuid.uuid4().hex
+    listed = f"{root}/_check/violations/batch={insert}"
+    violations.write.parquet(listed)
+    found = spark.read.parquet(listed)
+    if not found.isEmpty():
+        raise BatchRejected(f"batch rejected; violations are listed in {listed}", found)
+    entries = []
+    for name, (spec, batch) in batches.items():
+        path = f"{root}/{name}/insert={insert}"
+        batch.withColumn("key_block", key_block(spec)).write.partitionBy("key_block").parquet(path)
+        kinds = T.StructType([*spec.schema.fields, T.StructField("key_block", T.LongType())])
+        top = spark.read.schema(kinds).parquet(path).agg(F.max(spec.key[0])).first()[0]
+        entries.append((insert, name, max(top or 0, highest_id(spark, root, name))))
+    ledger = spark.createDataFrame(entries, "insert string, table string, mark bigint")
+    ledger.coalesce(1).write.mode("append").parquet(f"{root}/{INSERTS}")
+    return insert
+
+
 def write_attempt(df: DataFrame, root: str, part: str, value: int) -> str:
     """Write ``df`` as a new attempt of part ``value`` under ``root``; nothing is replaced.
 

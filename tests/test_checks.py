@@ -2,6 +2,7 @@
 
 import decimal
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from shopkeep.operators import checks
 from shopkeep.plans import integrity, loads
 from shopkeep.schema import TABLES, Link
-from shopkeep.sources.batches import BatchRejected
+from shopkeep.sources import batches
+from shopkeep.sources.batches import BatchRejected, inserted_rows
 from tests.shopdata import write_shop
 
 
@@ -150,7 +152,70 @@ def test_later_batches_are_compared_with_stored_rows(spark, workdir):
 
 
 def test_price_guard_raises_its_message_and_stores_nothing(spark, workdir):
-    shop = write_shop(spark, workdir + "/in", products=[{"id": 1, "price": "30000.01"}])
+    shop = write_shop(spark, workdir + "/in", products=[{"id": 1, "catalog_id": 1, "price": "30000.01"}])
     with pytest.raises(BatchRejected, match=loads.GUARD_MESSAGE):
-        loads.insert_products_guarded(spark.read.parquet(shop + "/products.parquet"), workdir + "/products", workdir)
-    assert not os.path.exists(workdir + "/products")
+        loads.insert_products(spark.read.parquet(shop + "/products.parquet"), workdir + "/out", loads.BATCH_TIME)
+    assert not os.path.exists(workdir + "/out/products")
+
+
+def test_product_inserts_continue_ids_fill_times_and_refuse_stored_keys(spark, workdir):
+    out, spec = workdir + "/out", TABLES["products"]
+    two = spark.createDataFrame([("a", 1), ("b", 2)], "name string, catalog_id bigint")
+    lacking = spark.createDataFrame([("c", None), ("d", 1)], "name string, catalog_id bigint")
+    again = spark.createDataFrame([(2, "b", 2), (9, "e", 2)], "id bigint, name string, catalog_id bigint")
+    turns = [two, lacking, two, again, again.filter("id = 9"), two.limit(1)]
+    got = [tuple(r) for r in loads.insert_products_in_turn(spark, [lambda b=b: b for b in turns], out).collect()]
+    assert got == [
+        (1, 2, 0, True, 1, 2, 2),
+        (2, 2, 1, False, None, None, 2),
+        (3, 2, 0, True, 3, 4, 4),
+        (4, 2, 1, False, None, None, 4),
+        (5, 1, 0, True, None, None, 5),
+        (6, 1, 0, True, 10, 10, 6),
+    ]
+    rows = inserted_rows(spark, out, spec)
+    assert rows.filter("created_at <> timestamp_ntz'2025-01-01 00:00:00' or updated_at is null").isEmpty()
+
+
+def test_headers_and_lines_show_up_together_or_not_at_all(spark, workdir, monkeypatch):
+    shop = write_shop(
+        spark, workdir + "/in", users=[{"id": 1}], products=[{"id": 1}], shop_orders=[{"id": 1, "user_id": 1}],
+        orders_products=[{"id": 1, "order_id": 1, "product_id": 1}],
+    )
+    out, held = workdir + "/out", lambda name: inserted_rows(spark, workdir + "/out", TABLES[name]).count()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    # A stop after the headers are written and before the lines.
+    with monkeypatch.context() as patched:
+        patched.setattr(batches, "highest_id", stop)
+        with pytest.raises(KeyboardInterrupt):
+            loads.load_orders_batch(spark, shop, out=out)
+    assert os.path.exists(out + "/shop_orders") and held("shop_orders") == held("orders_products") == 0
+    assert loads.load_orders_batch(spark, shop, out=out).count() == 0
+    assert held("shop_orders") == held("orders_products") == 1
+
+
+def test_a_deleted_top_id_is_not_given_out_again(spark, workdir):
+    out = workdir + "/out"
+    for folder, email in (("/a", "a@x"), ("/b", "b@x")):
+        shop = write_shop(spark, workdir + folder, users=[{"id": None, "email": email, "phone": -5 if folder == "/a" else None}])
+        assert loads.load_users_batch(spark, shop, out=out).count() == 0
+        # All stored rows are gone before the next load.
+        stored_files = [f"{d}/{f}" for d, _, names in os.walk(out + "/users") for f in names if f.endswith(".parquet")]
+        ids = [r.id for f in stored_files for r in spark.read.parquet(f).collect()]
+        assert max(ids) == (1 if folder == "/a" else 2)
+        for f in stored_files:
+            os.remove(f)
+
+
+def test_a_small_batch_reads_only_the_key_blocks_it_touches(spark, workdir):
+    out, spec = workdir + "/out", TABLES["pickup_points"]
+    rows = [{"id": i << 20, "phone": 5} for i in range(6)]
+    loads.load_pickup_points_batch(spark, write_shop(spark, workdir + "/a", pickup_points=rows), out=out)
+    small = spark.createDataFrame([((3 << 20) + 1, 5, None, None, None)], spec.schema)
+    found = loads.batch_violations(small, loads.BatchRules(spec, F.col("id").cast("string"), key=["id"]), out)
+    assert found.count() == 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*key_block#\d+L >= 3[^]]*key_block#\d+L <= 3", plan) and "dynamicpruning" in plan
