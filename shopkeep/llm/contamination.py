@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shopkeep.llm.words import NOT_ALPHANUMERIC, mix, pieces, split_words, windows
 
 #: Test text that is looked up in one pass over the corpus; a larger benchmark takes more passes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 _FILTER_BITS = 22
 _MATCHES = "array<struct<start: bigint, length: bigint, item_id: bigint, item_start: bigint>>"
@@ -93,6 +94,7 @@ class TestSuffixes:
 
 
 def _blocks(benchmark: DataFrame, window: int) -> Iterator[TestSuffixes]:
+    """The test items in blocks, made one at a time; the last, which may be empty, lets the words be counted without any item."""
     ids, texts, size = [], [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         ids.append(row.item_id)
@@ -101,8 +103,7 @@ def _blocks(benchmark: DataFrame, window: int) -> Iterator[TestSuffixes]:
         if size >= BLOCK_BYTES:
             yield TestSuffixes(ids, texts, window)
             ids, texts, size = [], [], 0
-    if texts:
-        yield TestSuffixes(ids, texts, window)
+    yield TestSuffixes(ids, texts, window)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, carry: list[str], window: int = 10) -> DataFrame:
@@ -124,8 +125,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, carry: list[str], w
         F.lit(0).cast("bigint").alias("n_words"),
         F.array().cast(_MATCHES).alias("matches"),
     )
-    # Without any test item one empty block still counts the words.
-    for block in list(_blocks(benchmark, window)) or [TestSuffixes([], [], window)]:
+    for block in _blocks(benchmark, window):
         found = _look_up(found, docs.sparkSession.sparkContext.broadcast(block))
     return found.select("doc", "n_words", "matches")
 
@@ -162,8 +162,8 @@ def _look_up(found: DataFrame, block) -> DataFrame:
                 ["doc", "text", "n_words", "matches", "more"],
             )
 
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in found.schema.fields)
-    return found.mapInArrow(look_up, f"{kinds}, more {_MATCHES}").select(
+    more = StructField("more", found.schema["matches"].dataType)
+    return found.mapInArrow(look_up, StructType([*found.schema.fields, more])).select(
         "doc", "text", "n_words", F.concat("matches", "more").alias("matches")
     )
 

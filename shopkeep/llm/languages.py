@@ -20,8 +20,8 @@ from shopkeep.llm.sample import bounded_sample
 from shopkeep.llm.words import pieces
 from shopkeep.session import stored
 
-#: Documents that the trigram model is fitted on, at most.
-FIT_ROWS = 3_000
+#: Documents of each language that the trigram model is fitted on, at most.
+FIT_ROWS = 1_000
 TRIGRAM_BITS = 16
 #: Trigrams overlap and repeat; a text counts as so many independent ones at most.
 TEXT_WEIGHT = 40.0
@@ -37,7 +37,7 @@ def _trigrams(text: str) -> np.ndarray:
 def fit_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages in ``docs`` (``doc_id``, ``text``, ``lang``) and log-probabilities of trigrams for each."""
     known = docs.filter("lang is not null").groupBy("doc_id").agg(F.min("lang").alias("known"))
-    rows = bounded_sample(known, docs.select("doc_id", "text"), FIT_ROWS).select("known", "text")
+    rows = bounded_sample(known, docs.select("doc_id", "text"), FIT_ROWS, each="known").select("known", "text")
     counts: dict[str, np.ndarray] = {}
     for r in rows.toLocalIterator():
         mine = counts.setdefault(r.known, np.zeros(1 << TRIGRAM_BITS))

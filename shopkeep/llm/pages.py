@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
 
@@ -29,7 +30,7 @@ STOP_WORDS = frozenset(
     el los las de en y que un una por con para del se no al lo su
     """.split()
 )
-STOP_SHARE, LINK_SHARE, LONG_WORDS = 0.2, 0.4, 12
+STOP_SHARE, FEW_STOPS, LINK_SHARE, LONG_WORDS = 0.2, 0.05, 0.4, 12
 
 #: Elements that never hold article text.
 SURROUNDINGS = frozenset(
@@ -50,69 +51,108 @@ INLINE = frozenset(
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+OPENING = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+QUOTE_OR_END = re.compile("[>\"']")
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:
+    """The text before each tag, whether it is an end tag, its name in small letters, and its attributes; last the remaining text.
+
+    Reads the page once, however broken it is: if a quote in a tag is never
+    closed, quotes mean nothing from there on.
+    """
+    at, quotes = 0, True
+    while tag := OPENING.search(html, at):
+        text, end = html[at : tag.start()], tag.end()
+        if tag[1]:
+            end = html.find("-->", end)
+            at = end + 3 if end >= 0 else len(html)
+            yield text, False, "", ""
+            continue
+        while quotes and tag[3] and (mark := QUOTE_OR_END.search(html, end)) and mark[0] != ">":
+            end = html.find(mark[0], mark.end()) + 1
+            quotes = end > 0
+        end = html.find(">", end if quotes else tag.end())
+        if end < 0 and quotes:
+            quotes, end = False, html.find(">", tag.end())
+        if end < 0:
+            break
+        name, at = (tag[3] or "").lower(), end + 1
+        if name in RAW and not tag[2]:
+            closing = re.compile(rf"</{name}\s*>", re.I).search(html, at)
+            at, name = closing.end() if closing else len(html), ""
+        yield text, bool(tag[2]), name, html[tag.end() : end]
+    yield html[at:], False, "", ""
+
+
 def _blocks(html: str) -> Iterator[tuple[str, int, bool]]:
-    """Text, number of linked characters, and whether it stands in an article element, for blocks outside surroundings."""
+    """Text, number of linked characters without white space, and whether it stands in an article element, for blocks outside surroundings."""
     open_: list[tuple[str, bool, bool]] = []
+    names: Counter[str] = Counter()
     text: list[str] = []
-    linked = links = at = 0
-
-    def take(piece: str) -> int:
-        if not piece or (open_ and open_[-1][1]):
-            return 0
-        text.append(unescape(piece))
-        return len(piece) if links else 0
-
-    while at < len(html):
-        tag = TAG.search(html, at)
-        linked += take(html[at : tag.start() if tag else len(html)])
-        if not tag:
-            break
-        at = tag.end()
-        name = (tag[2] or "").lower()
-        if not name:
-            continue
-        if name in RAW:
-            end = None if tag[1] else re.compile(rf"</{name}\s*>", re.I).search(html, at)
-            at = at if tag[1] else end.end() if end else len(html)
-            continue
-        if name in INLINE:
-            links = max(0, links + (-1 if tag[1] else 1)) if name == "a" else links
-            if name == "a" or tag[1] or not MARKS.search(" ".join(map("".join, NAMED.findall(tag[3])))):
-                if not any(o[0] == name for o in open_) or not tag[1]:
-                    continue
+    linked = links = 0
+    for before, ends, name, attributes in _tags(html):
+        hidden, article = open_[-1][1:] if open_ else (False, False)
+        if before and not hidden:
+            text.append(unescape(before))
+            linked += len("".join(text[-1].split())) if links else 0
+        if name == "a":
+            links = max(0, links + (-1 if ends else 1))
         if name == "br":
             text.append(" ")
+        if not name or name == "br" or (ends and name in INLINE and not names[name]):
+            continue
+        marks = " ".join(map("".join, NAMED.findall(attributes))) if "=" in attributes and not ends else ""
+        marked = name not in ("html", "body", "article", "main") and bool(marks and MARKS.search(marks))
+        # Inline elements count only where something is hidden: to find its end.
+        if name in INLINE and not ends and not hidden and (name == "a" or not marked):
             continue
         if name not in INLINE:
             if text:
-                yield "".join(text), linked, bool(open_ and open_[-1][2])
+                yield "".join(text), linked, article
             text, linked, links = [], 0, 0
-        if tag[1]:
-            if any(o[0] == name for o in open_):
-                while open_.pop()[0] != name:
-                    pass
+        if ends:
+            while names[name] and (last := open_.pop()[0]):
+                names[last] -= 1
+                if last == name:
+                    break
         elif name not in VOID:
             if open_ and open_[-1][0] == "p" and name not in INLINE:
-                open_.pop()
-            out, article = open_[-1][1:] if open_ else (False, False)
-            marks = " ".join(map("".join, NAMED.findall(tag[3]))) if "=" in tag[3] else ""
-            hidden = name not in ("html", "body", "article", "main") and bool(marks and MARKS.search(marks))
-            open_.append((name, out or name in SURROUNDINGS or hidden, article or name in ("article", "main")))
+                names[open_.pop()[0]] -= 1
+                hidden, article = open_[-1][1:] if open_ else (False, False)
+            names[name] += 1
+            open_.append((name, hidden or name in SURROUNDINGS or marked, article or name in ("article", "main")))
     if text:
         yield "".join(text), linked, bool(open_ and open_[-1][2])
 
 
-def _verdict(text: str, linked: int) -> bool | None:
-    """Whether a block is prose, by itself; None if that can't be told."""
-    if linked > LINK_SHARE * len(text):
-        return False
+def _is_list(text: str, linked: int) -> bool:
+    return linked > LINK_SHARE * len(text.replace(" ", ""))
+
+
+def _stop_share(text: str) -> float | None:
+    """Share of stop words; None for texts too short to tell."""
     words = text.lower().split()
-    stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-    return True if len(words) >= LONG_WORDS and stops >= STOP_SHARE else None
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words) if len(words) >= LONG_WORDS else None
+
+
+def _verdicts(blocks: list[tuple[str, int, bool]], article: bool) -> list[bool | None]:
+    """Whether each block is prose, by itself; None if that can't be told.
+
+    Long blocks with few stop words are none if others show that the page is in
+    a known language. Among the prose of an article a linked block stands for
+    itself unless the next one is linked too.
+    """
+    lists = [_is_list(text, linked) for text, linked, _ in blocks]
+    shares = [_stop_share(text) for text, *_ in blocks]
+    prose = [not x and s is not None and s >= STOP_SHARE for x, s in zip(lists, shares)]
+    known, found = any(prose), []
+    for i, (is_list, share) in enumerate(zip(lists, shares)):
+        alone = article and known and not any(lists[max(0, i - 1) : i] + lists[i + 1 : i + 2])
+        few = known and not article and share is not None and share < FEW_STOPS
+        found.append(True if prose[i] or (is_list and alone) else False if is_list or few else None)
+    return found
 
 
 def _settled(verdicts: list[bool | None], article: bool, alone: bool) -> Iterator[bool]:
@@ -137,7 +177,7 @@ def main_text(html: str | None) -> str:
     kept: dict[int, str] = {}
     for inside in (True, False):
         places = [i for i, b in enumerate(blocks) if b[2] == inside]
-        verdicts = [_verdict(*blocks[i][:2]) for i in places]
+        verdicts = _verdicts([blocks[i] for i in places], inside)
         # Short blocks outside an article that has text are most likely its surroundings.
         keep = list(_settled(verdicts, inside, alone=not kept))
         kept |= {i: blocks[i][0] for i, k in zip(places, keep) if k}

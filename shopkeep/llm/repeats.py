@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shopkeep.llm.words import BLANKS, hash_runs, mix, pieces, run_starts, split_words
 from shopkeep.session import stored
@@ -244,8 +245,8 @@ def without_passages(found: DataFrame, text: str = "text") -> DataFrame:
             )
 
     rows = found.select("doc", F.col("doc")[text].alias("text"), "spans")
-    doc = found.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(remove, f"doc {doc}, kept string, n_words bigint, n_removed bigint")
+    counts = [StructField(n, LongType()) for n in ("n_words", "n_removed")]
+    return rows.mapInArrow(remove, StructType([found.schema["doc"], StructField("kept", StringType()), *counts]))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shopkeep.llm.sample import bounded_sample
 from shopkeep.llm.words import NOT_ALPHANUMERIC, pieces, split_words
@@ -198,7 +199,7 @@ def with_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], carry: list[
             )
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"), "text")
-    return rows.mapInArrow(score, f"doc {rows.schema['doc'].dataType.simpleString()}, score double")
+    return rows.mapInArrow(score, StructType([rows.schema["doc"], StructField("score", DoubleType())]))
 
 
 def held_out():

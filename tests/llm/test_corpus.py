@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -164,6 +165,26 @@ def test_main_text_drops_surroundings():
     assert main_text(None) == main_text("") == main_text("<p>") == ""
 
 
+def test_linked_and_hidden_words_within_articles():
+    prose = "The cat is on the mat and it was in the house for a day with the dog."
+    page = f"<article><p>{prose}</p>%s<p>{prose}</p></article>"
+    around = f"{prose} %s {prose}"
+    item = "<ul><li><a>\n      \n See \n </a> the full report of this week</li></ul>"
+    assert main_text(page % item) == around % "See the full report of this week"
+    assert main_text(page % "<p><a>Read the paper by the authors of this study</a></p>") == around % "Read the paper by the authors of this study"
+    assert main_text(page % "<p><a>One</a></p><p><a>Two</a></p>") == f"{prose} {prose}"
+    assert main_text(page % '<p>Kept <span class="ad"><span>Buy</span> this <b>now</b></span> words</p>') == around % "Kept words"
+    assert main_text(f"<div><p>{prose}</p><p>{'Lorem ' * 30}</p><p>{prose}</p></div>") == f"{prose} {prose}"
+    assert main_text(f"<div>{'zdanie ' * 30}</div>") == " ".join(["zdanie"] * 30)
+
+
+@pytest.mark.parametrize("broken", ["<a '", "<a ", '<a ="x ', "<div>", "<", "<a '\">", "</b ", "<!--"])
+def test_broken_pages_of_a_megabyte_take_seconds(broken):
+    begun = time.monotonic()
+    main_text(broken * (1_000_000 // len(broken)))
+    assert time.monotonic() - begun < 20
+
+
 def test_pages_and_their_languages(spark):
     docs = spark.createDataFrame([(1, "the cat and the dog " * 9, "en"), (2, "der Hund und die Katze " * 9, "de"), (3, None, None)], "doc_id bigint, text string, lang string")
     pages = [(1, "http://a.de/x", "<html lang=de><article>der Hund und die Katze"), (2, "http://b.com", "<article>the dog and the cat"), (3, None, None), (1, "http://a.de/x", "")]
