@@ -25,10 +25,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles; those without an id all stay."""
-    others = near_duplicate_groups(docs).filter("not kept and doc_id is not null").select("doc_id")
-    single = docs.filter("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return single.select(docs.columns).unionByName(docs.filter("doc_id is null"))
+    """Keep one document of each group that shares 80 % of its five-word shingles.
+
+    Rows are told apart by a number of their own, so those that lack an id or
+    repeat one are judged by their texts like all others.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), whole), "numbered-documents")
+    others = near_duplicate_groups(numbered.select("doc_id", "doc.text")).filter("not kept")
+    return numbered.join(others.select("doc_id"), "doc_id", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
