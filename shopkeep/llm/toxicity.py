@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shopkeep.llm.sample import bounded_sample
 from shopkeep.llm.words import NOT_ALPHANUMERIC, pieces, split_words
+from shopkeep.session import stored
 
 #: Labelled documents that voters and classifier are fitted on, at most.
 FIT_ROWS = 12_000
@@ -29,8 +30,8 @@ BEGINNINGS = (0, 4, 5, 6)
 VOTERS_OF_KIND = 5
 LEXICON = 20
 CHOSEN = 4_000
-#: How far a human label is trusted, and the label model against it.
-LABEL_TRUST, MODEL_TRUST = 0.97, 0.95
+#: How far a given label is trusted, and the label model, which overrules it when the voters agree.
+LABEL_TRUST, MODEL_TRUST = 0.9, 0.95
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,10 +123,31 @@ def _train(document: np.ndarray, feature: np.ndarray, target: np.ndarray, size:
     return weights, bias
 
 
+def _feature_counts(rows: DataFrame, size: int) -> np.ndarray:
+    """How many clean (first row) and toxic documents of ``rows`` hold each feature that at least two hold."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, size), np.int64)
+        for batch in batches:
+            for toxic, found in zip(batch.column("toxic").to_pylist(), batch.column("features")):
+                held[int(toxic > 0), np.frombuffer(found.as_buffer(), np.int32)] += 1
+        some = np.flatnonzero(held.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (some, *held[:, some])], ["feature", "clean", "toxic"])
+
+    counts = rows.mapInArrow(count, "feature bigint, clean bigint, toxic bigint").groupBy("feature")
+    found = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).filter("clean + toxic > 1").toArrow()
+    held = np.zeros((2, size))
+    held[:, found.column("feature").to_numpy()] = [found.column(c).to_numpy() for c in ("clean", "toxic")]
+    return held
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """Weights of all features and a bias, from ``labels`` (``doc_id``, ``toxic``) and all ``docs`` (``doc_id``, ``text``).
 
     Without labelled rows nothing is known to be toxic and every score is low.
+    Of labels that repeat a ``doc_id`` the greatest counts; rows of ``docs`` that
+    repeat one each count. Only features that the classifier weighs, and counts,
+    reach the driver, so long texts don't burden it.
     """
 
     def of_sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,24 +160,32 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     size = len(BEGINNINGS) << FEATURE_BITS
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = bounded_sample(known, docs.select("doc_id", "text"), FIT_ROWS).select("toxic", "text")
-    rows = sample.mapInArrow(of_sample, "toxic int, features binary").collect()
-    if not rows:
+    rows = stored(sample.mapInArrow(of_sample, "toxic int, features binary"), "labelled-features")
+    n, n_toxic = rows.agg(F.count("*"), F.count_if(F.col("toxic") > 0)).first()
+    if not n:
         return np.zeros(size, np.float32), -5.0
-    toxic = np.array([r.toxic for r in rows], float)
-    held = np.zeros((2, size))
-    for r in rows:
-        held[int(r.toxic > 0), np.frombuffer(r.features, np.int32)] += 1
-    voter = pick_voters(held[1], held[0], int(toxic.sum()), int((1 - toxic).sum()))
+    held = _feature_counts(rows, size)
+    voter = pick_voters(held[1], held[0], n_toxic, n - n_toxic)
 
     # Weigh the features whose count in toxic documents is furthest from what chance would give.
-    expected = held.sum(0) * toxic.mean()
-    surprise = np.abs(held[1] - expected) / np.sqrt(expected * (1 - toxic.mean()) + 0.5)
+    share = n_toxic / n
+    expected = held.sum(0) * share
+    surprise = np.abs(held[1] - expected) / np.sqrt(expected * (1 - share) + 0.5)
     surprise[held.sum(0) < 2] = 0
     chosen = voter >= 0
     chosen[np.argsort(-surprise, kind="stable")[:CHOSEN]] = True
-    lists = [f[chosen[f]] for f in (np.frombuffer(r.features, np.int32) for r in rows)]
-    document, feature = np.repeat(np.arange(len(rows)), [len(f) for f in lists]), np.concatenate(lists)
-    del rows, lists
+    shared = docs.sparkSession.sparkContext.broadcast(chosen)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(f.as_buffer(), np.int32) for f in batch.column("features")]
+            found = [f[shared.value[f]].tobytes() for f in found]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.binary())], ["toxic", "features"])
+
+    telling = rows.mapInArrow(choose, "toxic int, features binary").toArrow()
+    toxic = telling.column("toxic").to_numpy()
+    lists = [np.frombuffer(f.as_buffer(), np.int32) for f in telling.column("features")]
+    document, feature = np.repeat(np.arange(len(lists)), [len(f) for f in lists]), np.concatenate(lists)
     n_voters = 2 * VOTERS_OF_KIND
 
     def count_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,14 +200,16 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     for r in docs.select("text").mapInArrow(count_votes, "votes bigint, n bigint").groupBy("votes").agg(F.sum("n")).collect():
         counts[r[0]] = r[1]
     cast = votes(document, feature, len(toxic), voter)
-    seen = np.stack([np.bincount(cast, toxic == y, len(counts)) for y in (0, 1)], 1)
+    seen = np.stack([np.bincount(cast[(toxic > 0) == y], minlength=len(counts)) for y in (False, True)], 1)
     model = LabelModel(n_voters, counts, seen)
     belief = np.clip(model.toxic[cast], 1 - MODEL_TRUST, MODEL_TRUST)
     trust = np.log(LABEL_TRUST / (1 - LABEL_TRUST))
     target = 1 / (1 + np.exp(-(np.log(belief / (1 - belief)) + np.where(toxic > 0, trust, -trust))))
 
-    weights, bias = _train(document, feature, target, size)
-    return weights.astype(np.float32), bias
+    some, place = np.unique(feature, return_inverse=True)
+    weights = np.zeros(size, np.float32)
+    weights[some], bias = _train(document, place, target, len(some))
+    return weights, bias
 
 
 def with_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], carry: list[str]) -> DataFrame:
