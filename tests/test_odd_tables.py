@@ -8,14 +8,17 @@ import pytest
 from shopkeep.plans import (
     customers,
     estimates,
+    forecast,
     integrity,
     loads,
     maintenance,
+    merging,
     orders,
     recommend,
     reviews,
     sections,
     shop_reports,
+    snapshot,
     stock,
     storage,
     views,
@@ -24,7 +27,7 @@ from shopkeep.sources import tables
 from shopkeep.streaming import jobs
 
 MODULES = [customers, estimates, integrity, loads, maintenance, orders, recommend, reviews, sections, shop_reports,
-           stock, storage, views, tables, jobs]
+           stock, storage, views, tables, jobs, forecast, merging, snapshot]
 JOBS = [
     f
     for m in MODULES
