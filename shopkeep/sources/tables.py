@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,23 +38,61 @@ def check_layout(df: DataFrame, spec: Table) -> None:
         raise SchemaMismatch(f"{spec.name}: columns are not in declared order")
 
 
+#: Tables whose files were all found as declared in this process, by path, modification time and files.
+_checked: set[tuple] = set()
+
+
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each file the columns that its footer names.
+
+    A file that Arrow cannot open gets its own address instead, so that it is
+    looked at by itself.
+    """
+    for batch in batches:
+        layouts = []
+        for file in batch.column("file").to_pylist():
+            try:
+                system, path = FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+                with system.open_input_file(path) as opened:
+                    layouts.append(pq.read_schema(opened).remove_metadata().to_string(show_field_metadata=False))
+            except (pa.ArrowException, OSError):
+                layouts.append(file)
+        yield pa.RecordBatch.from_pydict({"file": batch.column("file"), "layout": pa.array(layouts, pa.string())})
+
+
+def one_file_per_layout(spark: SparkSession, files: list[str]) -> list[str]:
+    """One of ``files`` for each different layout among them; tasks read the footers, no rows are read."""
+    if len(files) < 2:
+        return files
+    listed = spark.createDataFrame([(f,) for f in files], "file string")
+    layouts = listed.mapInArrow(_footers, "file string, layout string").groupBy("layout").agg(F.min("file").alias("file"))
+    return sorted(r.file for r in layouts.select("file").collect())
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    """When the file or folder ``path`` was last changed."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).getModificationTime()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``/``name``.parquet, refusing another layout.
 
-    Only Parquet footers are consulted for the check, those of all files of
-    the table; no rows are read. A file that merely lacks a column which other
-    files have isn't noticed.
+    Every file must have the declared columns itself; one that lacks a column
+    would otherwise be read as if it held NULLs. A table is checked again only
+    once its files have changed.
     """
-    try:
-        df = spark.read.option("mergeSchema", True).parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    except Py4JJavaError as error:
-        message = error.java_exception.getMessage() or ""
-        if "CANNOT_MERGE_SCHEMAS" not in message:
-            raise
-        raise SchemaMismatch(f"{name}: files have different types: {message}") from error
+    path = f"{folder.rstrip('/')}/{name}.parquet"
     spec = TABLES.get(name) or REPORT_TABLES.get(name)
-    if spec:
-        check_layout(df, spec)
+    if not spec:
+        return spark.read.parquet(path)
+    df = spark.read.schema(spec.schema).parquet(path)
+    files = sorted(df.inputFiles())
+    version = (path, _modified(spark, path), *files)
+    if version not in _checked:
+        for file in one_file_per_layout(spark, files):
+            check_layout(spark.read.parquet(file), spec)
+        _checked.add(version)
     return df
 
 

@@ -109,12 +109,27 @@ def test_reader_checks_every_file_of_a_table(spark, workdir):
         table = f"{workdir}/{name}.parquet"
         spark.createDataFrame([], TABLES[name].schema).write.parquet(table)
         spark.createDataFrame([], schema).write.mode("append").parquet(table)
-    with pytest.raises(SchemaMismatch, match="catalogs: column other is not declared"):
+    with pytest.raises(SchemaMismatch, match="catalogs: column name is missing"):
         read_table(spark, workdir, "catalogs")
-    with pytest.raises(SchemaMismatch, match="users: files have different types"):
+    with pytest.raises(SchemaMismatch, match="users: column firstname is missing"):
         read_table(spark, workdir, "users")
 
 
+def test_reader_notices_a_file_that_only_lacks_a_column(spark, workdir):
+    table = f"{workdir}/catalogs.parquet"
+    for i in range(3):
+        spark.createDataFrame([(i, "x")], "id bigint, name string").write.mode("append").parquet(table)
+    assert read_table(spark, workdir, "catalogs").count() == 3
+    spark.createDataFrame([(3,)], "id bigint").write.mode("append").parquet(table)
+    with pytest.raises(SchemaMismatch, match="catalogs: column name is missing"):
+        read_table(spark, workdir, "catalogs")
+    typed = f"{workdir}/typed/catalogs.parquet"
+    spark.createDataFrame([(1, "x")], "id bigint, name string").write.parquet(typed)
+    spark.createDataFrame([(1, "x")], "id int, name string").write.mode("append").parquet(typed)
+    with pytest.raises(SchemaMismatch, match="catalogs: column id has type int, declared bigint"):
+        read_table(spark, workdir + "/typed", "catalogs")
+
+
 def test_read_report_counts_rows_and_nulls(spark, sf001):
     rows = {r.table_name: (r.rows, r.null_cells) for r in read_shop_tables(spark, sf001).collect()}
     assert set(rows) == set(TABLES)
