@@ -9,11 +9,13 @@ from shopkeep.plans import (
     customers,
     estimates,
     forecast,
+    fulfilment,
     integrity,
     loads,
     maintenance,
     merging,
     orders,
+    prices,
     recommend,
     reviews,
     sections,
@@ -27,7 +29,7 @@ from shopkeep.sources import tables
 from shopkeep.streaming import jobs
 
 MODULES = [customers, estimates, integrity, loads, maintenance, orders, recommend, reviews, sections, shop_reports,
-           stock, storage, views, tables, jobs, forecast, merging, snapshot]
+           stock, storage, views, tables, jobs, forecast, merging, snapshot, fulfilment, prices]
 JOBS = [
     f
     for m in MODULES

@@ -7,6 +7,7 @@ import pytest
 from shopkeep.plans import (
     customers,
     demand,
+    fulfilment,
     integrity,
     maintenance,
     orders,
@@ -51,6 +52,10 @@ CASES = [
     (orders.section_orders_per_month, orders.SECTION_ORDERS_PER_MONTH_SQL),
     (prices.section_price_history, prices.SECTION_PRICE_HISTORY_SQL),
     (prices.section_revenue_by_month, prices.SECTION_REVENUE_BY_MONTH_SQL),
+    (prices.price_change_effect, prices.PRICE_CHANGE_EFFECT_SQL),
+    (prices.sales_mart, prices.SALES_MART_SQL),
+    (fulfilment.allocate_stock, fulfilment.ALLOCATE_STOCK_SQL),
+    (fulfilment.monthly_order_intake, fulfilment.MONTHLY_ORDER_INTAKE_SQL),
     (demand.stock_turnover, demand.STOCK_TURNOVER_SQL),
     (demand.customer_retention, demand.CUSTOMER_RETENTION_SQL),
     (demand.products_ordered_together, demand.PRODUCTS_ORDERED_TOGETHER_SQL),
