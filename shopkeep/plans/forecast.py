@@ -1,7 +1,8 @@
-"""How many units of each product will be ordered next month, learnt from the months before."""
+"""What will be ordered next month and by whom, learnt from the months before."""
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,3 +84,77 @@ def product_demand_forecast(spark: SparkSession, folder: str, month: str = "2024
     forecast = spark.read.parquet(f"{out}/forecast")
     forecast_errors(forecast, lines, month).write.parquet(f"{out}/errors")
     return forecast
+
+
+HABITS = [*[f"orders_{n}" for n in SPANS], "recency"]
+
+
+def monthly_orders(orders: DataFrame, month: str) -> DataFrame:
+    """Per customer, ``past``: orders in each month before ``month``, the latest first, and ``age``: months since their first one.
+
+    An order stored twice counts once.
+    """
+    before = orders.filter(F.col("created_at") < F.lit(month).cast("timestamp_ntz")).select("id", "user_id", "created_at").distinct()
+    ago = F.months_between(F.lit(month).cast("date"), F.trunc(F.to_date("created_at"), "month")).cast("int")
+    counts = [F.count_if(F.col("ago") == i).cast("double") for i in range(1, max(SPANS) + TAUGHT + 1)]
+    return before.withColumn("ago", ago).groupBy("user_id").agg(F.array(*counts).alias("past"), F.max("ago").alias("age"))
+
+
+def _habits(past: Column, before: int) -> list[Column]:
+    """How often a customer had ordered until ``before`` months ago, and how lately."""
+    often = [F.log1p(F.aggregate(F.slice(past, before + 1, n), F.lit(0.0), lambda a, b: a + b)) for n in SPANS]
+    months = F.slice(past, before + 1, max(SPANS))
+    last = F.array_position(F.transform(months, lambda n: n > 0), True)
+    lately = F.when(last > 0, 1 / last).otherwise(0.0)
+    return [c.alias(name) for c, name in zip([*often, lately], HABITS)]
+
+
+def return_probabilities(orders: DataFrame, month: str) -> DataFrame:
+    """How likely each customer known before ``month`` is to order in it: ``user_id`` and ``probability``.
+
+    A logistic regression learns from the latest months who of the customers
+    then known ordered again. Orders from ``month`` on are ignored. Without
+    any customer older than a month there is nothing to learn from, and
+    everybody gets 0.5.
+    """
+    past = stored(monthly_orders(orders, month), "monthly-orders")
+    lesson = [
+        F.struct((F.lit(i + 1) < F.col("age")).alias("known"), (F.col("past")[i] > 0).cast("double").alias("ordered"), *_habits(F.col("past"), i + 1))
+        for i in range(TAUGHT)
+    ]
+    lessons = past.select(F.inline(F.array(*lesson))).filter("known")
+    now = past.select("user_id", *_habits(F.col("past"), 0))
+    if lessons.isEmpty():
+        return now.select("user_id", F.lit(0.5).alias("probability"))
+    gather = VectorAssembler(inputCols=HABITS, outputCol="features")
+    model = LogisticRegression(labelCol="ordered", regParam=1e-4).fit(gather.transform(lessons))
+    score = sum((F.col(name) * float(weight) for name, weight in zip(HABITS, model.coefficients)), F.lit(float(model.intercept)))
+    return now.select("user_id", (1 / (1 + F.exp(-score))).alias("probability"))
+
+
+def return_errors(forecast: DataFrame, orders: DataFrame, month: str) -> DataFrame:
+    """Squared errors for ``month``: of the ``forecast``, of repeating the month before, and of that month's share for everybody."""
+    start = F.lit(month).cast("date")
+    ordered = F.trunc(F.to_date("created_at"), "month")
+    seen = orders.groupBy("user_id").agg(
+        F.max((ordered == start).cast("int")).alias("real"), F.max((ordered == F.add_months(start, -1)).cast("int")).alias("before")
+    )
+    both = forecast.join(seen, "user_id")
+    share = F.avg("before")
+    # The sum of (share - real)^2, written out, as real is 0 or 1.
+    alike = F.count(F.lit(1)) * share * share - 2 * share * F.sum("real") + F.sum("real")
+    return both.agg(
+        F.sum((F.col("probability") - F.col("real")) ** 2).alias("forecast_error"),
+        F.sum((F.col("before") - F.col("real")).cast("double") ** 2).alias("repeating_error"),
+        alike.alias("same_for_all_error"),
+    )
+
+
+def customer_return_forecast(spark: SparkSession, folder: str, month: str = "2024-12-01", out: str | None = None) -> DataFrame:
+    """Estimate how likely each customer is to order in ``month`` and store the estimate's error beside those of two plain ones."""
+    orders = Shop(spark, folder).shop_orders
+    out = out or fresh_folder(spark, "customer-return-forecast")
+    return_probabilities(orders, month).write.parquet(f"{out}/forecast")
+    forecast = spark.read.parquet(f"{out}/forecast")
+    return_errors(forecast, orders, month).write.parquet(f"{out}/errors")
+    return forecast
