@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from shopkeep.functions.text import shop_text
 from shopkeep.schema import PRICE_CAP, Table
+from shopkeep.session import stored
+
 
 @dataclass(frozen=True)
 class RowRule:
@@ -101,14 +103,15 @@ def count_broken(df: DataFrame, rules: list[RowRule]) -> DataFrame:
 def repeated_key_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows of ``df`` whose non-NULL key is held by two or more rows, with ``rows``.
 
-    Keys are counted with partial aggregation; only the repeated keys are
-    joined back, so a key held by a third of the table costs one shuffle.
+    Keys are counted with partial aggregation. The repeated ones are stored
+    before rows are joined to them, so that Spark knows how few they are, or can
+    split the rows of a key held by a third of the table.
     """
     complete = df
     for c in cols:
         complete = complete.filter(F.col(c).isNotNull())
     repeats = complete.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") >= 2)
-    return complete.join(repeats, cols)
+    return complete.join(stored(repeats, "repeated-keys"), cols)
 
 
 def colliding_rows(df: DataFrame, value: Column, text: bool) -> DataFrame:
@@ -119,7 +122,7 @@ def colliding_rows(df: DataFrame, value: Column, text: bool) -> DataFrame:
     key = shop_text(value) if text else value
     keyed = df.withColumn("_v", key).filter(F.col("_v").isNotNull())
     groups = keyed.groupBy("_v").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") >= 2)
-    return keyed.join(groups, "_v").drop("_v")
+    return keyed.join(stored(groups, "shared-values"), "_v").drop("_v")
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
