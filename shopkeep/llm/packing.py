@@ -3,7 +3,7 @@
 Documents longer than a sequence are cut; their full parts fill sequences of
 their own. The rest go, longest first, into the open sequence that they fill up
 most tightly among those they may join: a sequence never takes two texts of one
-duplicate cluster, nor more than its fair share of one source. Each sequence
+duplicate cluster, nor more than twice its fair share of one source. Each sequence
 carries what it holds as two bitmaps, and the search moves on from the tightest
 fit to the next until the bitmaps agree.
 
@@ -64,7 +64,7 @@ class Sequences:
 
 
 def _source_slots(docs: DataFrame) -> DataFrame:
-    """How many texts of each source a sequence may hold: its share of an average sequence, rounded up."""
+    """How many texts of each source a sequence may hold: twice its share of an average sequence, rounded up."""
     sizes = docs.groupBy("source").agg(F.count("*").alias("n"))
     total = docs.agg(F.count("*"), F.sum(F.length("text"))).first()
     per_sequence = CAPACITY * (total[0] or 0) / max(total[1] or 0, 1)
