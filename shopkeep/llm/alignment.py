@@ -34,8 +34,10 @@ from tokenizers import Tokenizer
 from shopkeep.llm.words import pieces
 from shopkeep.session import stored
 
-#: Text aligned at once, and words whose tokens a task remembers.
-PIECE_BYTES, REMEMBERED = 2 << 20, 200_000
+#: Text whose linked pairs are counted together, and text aligned at once: some 200 bytes of memory for each of its bytes.
+PIECE_BYTES, ALIGNED_BYTES = 2 << 20, 256 << 10
+#: Words whose tokens a task remembers, and new words encoded at once.
+REMEMBERED, TOGETHER = 200_000, 256
 #: Groups with more links than this are counted by distinct ids.
 MANY_LINKS = 256
 
@@ -105,12 +107,22 @@ class Aligner:
         self._remembered: dict[str, tuple[bytes, bytes] | None] = {}
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, each with a space before it; None where the tokens don't give back the word."""
-        encoded = self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, encoded, self.b.encode(words, num_threads=1)):
-            a, there = a.ids, (" " + word).encode()
-            same = b"".join([self.a_bytes[i] for i in a]) == there == b"".join([self.b_bytes[i] for i in b])
-            self._remembered[word] = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
+        """Encode words, each with a space before it, as one text; None where the tokens don't give back the word."""
+        text = (" " + " ".join(words)).encode()
+        a, b = self.a.encode(text.decode(), add_special_tokens=False).ids, self.b.encode(text[1:].decode())
+        if b"".join([self.a_bytes[i] for i in a]) == text == b"".join([self.b_bytes[i] for i in b]):
+            ends = np.cumsum([len(w.encode()) + 1 for w in words])
+            a_cuts, b_cuts = (
+                [0, *(4 * np.searchsorted(np.cumsum(sizes[ids]), ends) + 4).tolist()] for sizes, ids in ((self.a_sizes, a), (self.b_sizes, b))
+            )
+            a, b = array("i", a).tobytes(), array("i", b).tobytes()
+            for i, word in enumerate(words):
+                self._remembered[word] = a[a_cuts[i] : a_cuts[i + 1]], b[b_cuts[i] : b_cuts[i + 1]]
+        elif len(words) > 1:
+            for word in words:
+                self._learn([word])
+        else:
+            self._remembered[words[0]] = None
 
     def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
         """Ids by A and B, as 32-bit integers, of a space and each text; none if either doesn't give back the text."""
@@ -119,7 +131,12 @@ class Aligner:
         known = self._remembered
         # Neither vocabulary has tokens across a single space between two words.
         split = [re.split(r"(?<=\S) (?=\S)", text) if text else [] for text in texts]
-        self._learn([w for w in dict.fromkeys(w for words in split for w in words) if w not in known])
+        new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in known]
+        # White space at a word's edge would merge with the space beside it.
+        edged = [w for w in new if w != w.strip()]
+        plain = [w for w in new if w == w.strip()] if edged else new
+        for group in [*([w] for w in edged), *(plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER))]:
+            self._learn(group)
         a, b = [], []
         for words in split:
             found = [known[w] for w in words]
@@ -214,7 +231,7 @@ def token_groups(docs: DataFrame, a_path: str, b_path: str, carry: list[str]) ->
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(a_path, b_path)
-        for piece in pieces(batches, "text", PIECE_BYTES):
+        for piece in pieces(batches, "text", ALIGNED_BYTES):
             g = aligner.align(piece.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc"), *map(pa.array, _sizes(g)), aligner.written(g)], ["doc", "n_a", "n_b", "n_groups", "groups"]
@@ -223,40 +240,44 @@ def token_groups(docs: DataFrame, a_path: str, b_path: str, carry: list[str]) ->
     return rows.mapInArrow(align, StructType([rows.schema["doc"], *_SIZES, StructField("groups", StringType())]))
 
 
+def linked_piece(aligner: Aligner, piece: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+    """The documents of a piece with their links, and every linked pair with the number of documents that hold it."""
+    n_b, found, digests, done = len(aligner.b_bytes), [], [], 0
+    for part in pieces([piece], "text", ALIGNED_BYTES):
+        g = aligner.align(part.column("text").to_pylist())
+        text, pair, times = links(g, n_b)
+        found.append((text + done, pair, times, np.transpose(_sizes(g))))
+        digests += [hashlib.sha256(s.encode()).hexdigest() if s else "" for s in aligner.written(g).to_pylist()]
+        done += part.num_rows
+    text, pair, times, sizes = map(np.concatenate, zip(*found))
+    pairs, at, documents = np.unique(pair, return_inverse=True, return_counts=True)
+    held = np.empty(len(pair), _HELD)
+    held["at"], held["times"] = at, times
+    cuts = np.searchsorted(text, np.arange(piece.num_rows + 1))
+    parts = [
+        piece.column("doc"),
+        *map(pa.array, sizes.T.copy()),
+        pa.array(digests),
+        pa.array([held[x:y].tobytes() for x, y in zip(cuts[:-1], cuts[1:])], pa.binary()),
+    ]
+    documents_in = pa.StructArray.from_arrays(parts, ["doc", "n_a", "n_b", "n_groups", "groups_sha256", "held"])
+    pairs_in = pa.StructArray.from_arrays(
+        [pa.array(pairs // n_b, pa.int32()), pa.array(pairs % n_b, pa.int32()), pa.array(documents, pa.int64())],
+        ["a", "b", "documents"],
+    )
+    return documents_in, pairs_in
+
+
 def _linked_pieces(docs: DataFrame, a_path: str, b_path: str, carry: list[str]) -> DataFrame:
-    """One row per piece of text: its documents with their links, and every linked pair with the number of documents that hold it."""
+    """One row per piece of text, with what ``linked_piece`` finds in it."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"), "text")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, task = _aligner(a_path, b_path), TaskContext.get().partitionId()
-        n_b = len(aligner.b_bytes)
         for i, piece in enumerate(pieces(batches, "text", PIECE_BYTES)):
-            g = aligner.align(piece.column("text").to_pylist())
-            text, pair, times = links(g, n_b)
-            pairs, at, documents = np.unique(pair, return_inverse=True, return_counts=True)
-            held = np.empty(len(pair), _HELD)
-            held["at"], held["times"] = at, times
-            cuts = np.searchsorted(text, np.arange(piece.num_rows + 1))
-            digests = [hashlib.sha256(s.encode()).hexdigest() if s else "" for s in aligner.written(g).to_pylist()]
-            parts = [
-                piece.column("doc"),
-                *map(pa.array, _sizes(g)),
-                pa.array(digests),
-                pa.array([held[x:y].tobytes() for x, y in zip(cuts[:-1], cuts[1:])], pa.binary()),
-            ]
-            documents_in = pa.StructArray.from_arrays(parts, ["doc", "n_a", "n_b", "n_groups", "groups_sha256", "held"])
-            pairs_in = pa.StructArray.from_arrays(
-                [pa.array(pairs // n_b, pa.int32()), pa.array(pairs % n_b, pa.int32()), pa.array(documents, pa.int64())],
-                ["a", "b", "documents"],
-            )
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([task << 32 | i], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array([0, len(documents_in)], pa.int32()), documents_in),
-                    pa.ListArray.from_arrays(pa.array([0, len(pairs_in)], pa.int32()), pairs_in),
-                ],
-                ["piece", "docs", "pairs"],
-            )
+            found = linked_piece(aligner, piece)
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows) for rows in found]
+            yield pa.RecordBatch.from_arrays([pa.array([task << 32 | i], pa.int64()), *lists], ["piece", "docs", "pairs"])
 
     of_docs = StructType([rows.schema["doc"], *_SIZES, StructField("groups_sha256", StringType()), StructField("held", BinaryType())])
     of_pairs = StructType([StructField("a", IntegerType()), StructField("b", IntegerType()), StructField("documents", LongType())])

@@ -3,14 +3,16 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shopkeep.llm.alignment import Aligner, gallop, linked_documents, token_groups
+from shopkeep.llm.alignment import PIECE_BYTES, Aligner, gallop, linked_documents, linked_piece, token_groups
 
 A_PATH, B_PATH = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 ODD = [
@@ -80,3 +82,25 @@ def test_empty_table_and_texts_without_tokens(spark):
     assert linked_documents(none, A_PATH, B_PATH, ["doc_id"]).count() == 0
     blank = spark.createDataFrame([(1, None), (None, "")], "doc_id bigint, text string")
     assert sorted(tuple(r)[1:] for r in linked_documents(blank, A_PATH, B_PATH, ["doc_id"]).collect()) == [(0, 0, 0, "", 0, 0, 0)] * 2
+
+
+def test_a_piece_of_many_texts_takes_little_memory():
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("aehinorst", k=rng.randrange(1, 9))) for _ in range(400)) for _ in range(PIECE_BYTES // 2200)]
+    piece = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc", "text"])
+    aligner = Aligner(A_PATH, B_PATH)
+    tracemalloc.start()
+    docs, pairs = linked_piece(aligner, piece)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(docs) == len(texts) and len(pairs)
+    assert peak < 100 << 20
+
+
+def test_words_encoded_together_keep_their_own_tokens():
+    words = ["plain", "it's", "▁", "\n edged", "ﬁ", "漢字", "12345", "x" * 300]
+    together, alone = Aligner(A_PATH, B_PATH), Aligner(A_PATH, B_PATH)
+    together.encode([" ".join(words)])
+    for word in together._remembered:
+        alone._learn([word])
+    assert together._remembered == alone._remembered
