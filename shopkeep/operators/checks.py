@@ -135,32 +135,26 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
     return child.filter(F.col(column).isNotNull()).join(values, column, "left_anti")
 
 
+def _parents(links) -> list[tuple[str, str]]:
+    """Every parent column of ``links`` once, as table and column."""
+    return list(dict.fromkeys((link.parent_table, link.parent_column) for link in links))
+
+
 def _parent_values(tables, links) -> DataFrame:
-    """Distinct non-NULL values of every parent column, tagged ``_pt`` (table) and ``_pc`` (column)."""
-    seen, parts = set(), []
-    for link in links:
-        tag = (link.parent_table, link.parent_column)
-        if tag in seen:
-            continue
-        seen.add(tag)
-        parts.append(
-            tables[link.parent_table]
-            .select(F.lit(tag[0]).alias("_pt"), F.lit(tag[1]).alias("_pc"), F.col(tag[1]).cast("bigint").alias("_v"))
-            .filter(F.col("_v").isNotNull())
-        )
+    """Distinct non-NULL values ``_v`` of every parent column, with the column's number ``_parent``."""
+    parts = [
+        tables[table].select(F.lit(i).alias("_parent"), F.col(column).cast("bigint").alias("_v")).filter(F.col("_v").isNotNull())
+        for i, (table, column) in enumerate(_parents(links))
+    ]
     return reduce(lambda a, b: a.unionByName(b), parts).distinct()
 
 
 def _child_values(tables, links, row_keys=None) -> DataFrame:
-    parts = []
-    for link in links:
-        cols = [
-            F.lit(link.child_table).alias("child_table"),
-            F.lit(link.child_column).alias("child_column"),
-            F.lit(link.parent_table).alias("_pt"),
-            F.lit(link.parent_column).alias("_pc"),
-            F.col(link.child_column).cast("bigint").alias("_v"),
-        ]
+    """Non-NULL values ``_v`` of every referring column, with the numbers of its link and its parent column."""
+    parts, parents = [], _parents(links)
+    for i, link in enumerate(links):
+        parent = parents.index((link.parent_table, link.parent_column))
+        cols = [F.lit(i).alias("_link"), F.lit(parent).alias("_parent"), F.col(link.child_column).cast("bigint").alias("_v")]
         if row_keys is not None:
             cols.append(row_keys[link.child_table].alias("row_key"))
         parts.append(tables[link.child_table].select(*cols).filter(F.col("_v").isNotNull()))
@@ -170,12 +164,16 @@ def _child_values(tables, links, row_keys=None) -> DataFrame:
 def link_orphan_rows(tables, links, row_keys) -> DataFrame:
     """Child rows, over all ``links`` at once, whose reference matches no parent value.
 
-    Every link's child values and every parent column's values are stacked
-    into two tagged tables and compared with a single anti-join, instead of
-    one join per link. Returns ``child_table, child_column, row_key, value``.
+    The distinct values of all links meet their parents in a single anti-join.
+    Those without a parent are stored before rows are joined to them, so that
+    Spark knows how few they are, or can split the rows of a value that a large
+    part of a table holds. Returns ``child_table, child_column, row_key, value``.
     """
-    orphans = _child_values(tables, links, row_keys).join(_parent_values(tables, links), ["_pt", "_pc", "_v"], "left_anti")
-    return orphans.select("child_table", "child_column", "row_key", F.col("_v").cast("string").alias("value"))
+    values = _child_values(tables, links).distinct()
+    orphans = stored(values.join(_parent_values(tables, links), ["_parent", "_v"], "left_anti").select("_link", "_v"), "orphan-values")
+    rows = _child_values(tables, links, row_keys).join(orphans, ["_link", "_v"], "left_semi")
+    names = {c: F.array(*[F.lit(getattr(link, c)) for link in links])[F.col("_link")].alias(c) for c in ("child_table", "child_column")}
+    return rows.select(*names.values(), "row_key", F.col("_v").cast("string").alias("value"))
 
 
 def link_orphan_counts(tables, links) -> DataFrame:
@@ -186,19 +184,19 @@ def link_orphan_counts(tables, links) -> DataFrame:
     """
     per_value = (
         _child_values(tables, links)
-        .groupBy("child_table", "child_column", "_pt", "_pc", "_v")
+        .groupBy("_link", "_parent", "_v")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    orphans = per_value.join(_parent_values(tables, links), ["_pt", "_pc", "_v"], "left_anti")
-    counted = orphans.groupBy("child_table", "child_column").agg(
+    orphans = per_value.join(_parent_values(tables, links), ["_parent", "_v"], "left_anti")
+    counted = orphans.groupBy("_link").agg(
         F.sum("n").cast("bigint").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values")
     )
     spark = next(iter(tables.values())).sparkSession
     every = spark.createDataFrame(
-        [(lk.child_table, lk.child_column, lk.parent_table, lk.parent_column) for lk in links],
-        "child_table string, child_column string, parent_table string, parent_column string",
+        [(i, lk.child_table, lk.child_column, lk.parent_table, lk.parent_column) for i, lk in enumerate(links)],
+        "_link int, child_table string, child_column string, parent_table string, parent_column string",
     )
-    return every.join(counted, ["child_table", "child_column"], "left").select(
+    return every.join(counted, "_link", "left").select(
         "child_table",
         "child_column",
         "parent_table",

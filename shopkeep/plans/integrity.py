@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopkeep.functions.text import key_text
 from shopkeep.operators import checks
 from shopkeep.schema import AS_WRITTEN_ORDER_LINKS, LINKS, PRICE_CAP, TABLES
-from shopkeep.session import fresh_folder
+from shopkeep.session import fresh_folder, stored
 from shopkeep.sources.tables import Shop
 
 NAME_PREFIX = 40  # section names must differ within this many characters
@@ -243,8 +243,10 @@ def all_violations(shop: Shop) -> DataFrame:
     missing = F.col("k1").isNull() | F.col("k2").isNull()
     repeats = (
         keys.filter(~missing).groupBy("table_name", "k1", "k2").agg(F.count(F.lit(1)).alias("rows"))
-        .filter(F.col("rows") >= 2)
+        .filter(F.col("rows") >= 2).select("table_name", "k1", "k2")
     )
+    # Stored first, so that the rows of a key held by a large part of a table can be split over tasks.
+    repeats = stored(repeats, "repeated-keys")
     key_rows = keys.filter(~missing).join(repeats, ["table_name", "k1", "k2"], "left_semi").unionByName(
         keys.filter(missing)
     )

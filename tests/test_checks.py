@@ -219,3 +219,14 @@ def test_a_small_batch_reads_only_the_key_blocks_it_touches(spark, workdir):
     assert found.count() == 0
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^]]*key_block#\d+L >= 3[^]]*key_block#\d+L <= 3", plan) and "dynamicpruning" in plan
+
+
+def test_rows_of_orphans_join_values_that_were_found_before(spark):
+    users = spark.createDataFrame([(1,), (2,)], "id bigint")
+    orders = spark.createDataFrame([(i, 9 if i % 3 else 1) for i in range(30)], "id bigint, user_id bigint")
+    tables = {"users": users, "shop_orders": orders}
+    found = checks.link_orphan_rows(tables, [Link("shop_orders", "user_id", "users")], {"shop_orders": F.col("id").cast("string")})
+    rows = sorted(map(tuple, found.collect()))
+    assert rows == sorted(("shop_orders", "user_id", str(i), "9") for i in range(30) if i % 3)
+    # An aggregation beside the join would keep Spark from splitting the rows of value 9.
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
