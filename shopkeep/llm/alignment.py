@@ -16,10 +16,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ from shopkeep.session import stored
 #: Text whose linked pairs are counted together, and text aligned at once: some 200 bytes of memory for each of its bytes.
 PIECE_BYTES, ALIGNED_BYTES = 2 << 20, 256 << 10
 #: Words whose tokens a task remembers, and new words encoded at once.
-REMEMBERED, TOGETHER = 200_000, 256
+REMEMBERED, TOGETHER = 300_000, 1024
 #: Groups with more links than this are counted by distinct ids.
 MANY_LINKS = 256
 
@@ -104,44 +104,50 @@ class Aligner:
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in known]) for known in (self.a_bytes, self.b_bytes))
         n = max(len(a_names), len(b_names))
         self.n_ids, self.numbers = n, pa.array([f"{i}{mark}" for mark in ",|;" for i in range(n)])
-        self._remembered: dict[str, tuple[bytes, bytes] | None] = {}
+        self._remembered: dict[str, tuple[bytes, bytes]] = {}
+        self._met_again: set[str] = set()
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words, each with a space before it, as one text; None where the tokens don't give back the word."""
-        text = (" " + " ".join(words)).encode()
-        a, b = self.a.encode(text.decode(), add_special_tokens=False).ids, self.b.encode(text[1:].decode())
-        if b"".join([self.a_bytes[i] for i in a]) == text == b"".join([self.b_bytes[i] for i in b]):
-            ends = np.cumsum([len(w.encode()) + 1 for w in words])
-            a_cuts, b_cuts = (
-                [0, *(4 * np.searchsorted(np.cumsum(sizes[ids]), ends) + 4).tolist()] for sizes, ids in ((self.a_sizes, a), (self.b_sizes, b))
-            )
-            a, b = array("i", a).tobytes(), array("i", b).tobytes()
-            for i, word in enumerate(words):
-                self._remembered[word] = a[a_cuts[i] : a_cuts[i + 1]], b[b_cuts[i] : b_cuts[i + 1]]
+        """Encode words, each with a space before it, as one text; no tokens where they don't give back the word."""
+        text = " " + " ".join(words)
+        a, b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:])
+        if b"".join(map(self.a_bytes.__getitem__, a)) == text.encode() == b"".join(map(self.b_bytes.__getitem__, b)):
+            ends, parts = np.cumsum(pc.binary_length(pa.array(words)).to_numpy() + 1), []
+            for ids, sizes in ((np.array(a, np.int32), self.a_sizes), (np.array(b, np.int32), self.b_sizes)):
+                cuts, joined = 4 * np.searchsorted(np.cumsum(sizes[ids]), ends) + 4, ids.tobytes()
+                parts.append([joined[x:y] for x, y in pairwise([0, *cuts.tolist()])])
+            self._remembered.update(zip(words, zip(*parts)))
         elif len(words) > 1:
-            for word in words:
-                self._learn([word])
+            # Halves, so that one such word among many costs few more calls.
+            self._learn(words[: len(words) // 2])
+            self._learn(words[len(words) // 2 :])
         else:
-            self._remembered[words[0]] = None
+            self._remembered[words[0]] = b"", b""
 
     def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
         """Ids by A and B, as 32-bit integers, of a space and each text; none if either doesn't give back the text."""
         if len(self._remembered) > REMEMBERED:
-            self._remembered.clear()
+            # Most words of a corpus are met once; those met again are worth their memory.
+            kept = self._met_again if len(self._met_again) < REMEMBERED // 2 else ()
+            self._remembered, self._met_again = {w: self._remembered[w] for w in kept}, set()
         known = self._remembered
         # Neither vocabulary has tokens across a single space between two words.
-        split = [re.split(r"(?<=\S) (?=\S)", text) if text else [] for text in texts]
-        new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in known]
+        split = [re.split(r" (?<=\S )(?=\S)", text) if text else [] for text in texts]
+        words = set(chain.from_iterable(split))
+        new = words.difference(known)
+        self._met_again |= words - new
         # White space at a word's edge would merge with the space beside it.
-        edged = [w for w in new if w != w.strip()]
-        plain = [w for w in new if w == w.strip()] if edged else new
-        for group in [*([w] for w in edged), *(plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER))]:
-            self._learn(group)
+        plain = [w for w in new if w == w.strip()]
+        for word in new.difference(plain):
+            self._learn([word])
+        for i in range(0, len(plain), TOGETHER):
+            self._learn(plain[i : i + TOGETHER])
         a, b = [], []
         for words in split:
             found = [known[w] for w in words]
-            whole = None not in found
-            a.append(b"".join([f[0] for f in found]) if whole else b"")
+            of_a = [f[0] for f in found]
+            whole = all(of_a)
+            a.append(b"".join(of_a) if whole else b"")
             b.append(b"".join([f[1] for f in found]) if whole else b"")
         return a, b
 

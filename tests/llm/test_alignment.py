@@ -12,6 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from shopkeep.llm import alignment
 from shopkeep.llm.alignment import PIECE_BYTES, Aligner, gallop, linked_documents, linked_piece, token_groups
 
 A_PATH, B_PATH = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -104,3 +105,14 @@ def test_words_encoded_together_keep_their_own_tokens():
     for word in together._remembered:
         alone._learn([word])
     assert together._remembered == alone._remembered
+
+
+def test_words_met_again_are_encoded_once_however_many_others_come(monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 50)
+    aligner, encoded = Aligner(A_PATH, B_PATH), Counter()
+    learn = aligner._learn
+    monkeypatch.setattr(aligner, "_learn", lambda words: (encoded.update(words), learn(words)))
+    found = [aligner.encode([f"usual words {' '.join(f'rare{i}x{j}' for j in range(20))}"]) for i in range(30)]
+    assert encoded["usual"] == encoded["words"] == 1
+    assert len(aligner._remembered) < 100
+    assert found[-1] == Aligner(A_PATH, B_PATH).encode([f"usual words {' '.join(f'rare29x{j}' for j in range(20))}"])
