@@ -6,10 +6,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shopkeep.plans import snapshot
 from shopkeep.plans.forecast import forecast_errors, forecast_units, product_demand_forecast
 from shopkeep.plans.merging import accounts_to_merge, merge_customer_accounts
 from shopkeep.plans.snapshot import STOCK_LINK, consistent_shop_snapshot, split_consistent
 from shopkeep.schema import LINKS, REPORT_TABLES, TABLES
+from shopkeep.session import stored
 from tests.shopdata import write_shop
 
 
@@ -57,6 +59,21 @@ def test_snapshot_of_its_own_result_keeps_all(spark, data_root, workdir, size):
     assert {r.table_name: r.kept for r in first} == {n: r.rows_in for n, r in again.items()} == {n: r.kept for n, r in again.items()}
 
 
+def test_snapshot_compares_whole_rows_only_where_keys_repeat(spark, workdir, monkeypatch):
+    sizes = []
+
+    def counted(df, name):
+        sizes.append(stored(df, name).count())
+        return stored(df, name)
+
+    monkeypatch.setattr(snapshot, "stored", counted)
+    rows = [(i, 5, "here", None, None) for i in [*range(1, 301), 1, 2]] + [(2, 6, "there", None, None)]
+    points = spark.createDataFrame(rows, TABLES["pickup_points"].schema)
+    got = split_consistent({"pickup_points": points}, [], f"{workdir}/out").first()
+    assert tuple(got) == ("pickup_points", 303, 2, 2, 0, 299)
+    assert max(sizes) <= 3
+
+
 def test_accounts_are_merged_through_shared_contacts(spark, workdir):
     shop = write_shop(
         spark, f"{workdir}/shop",
