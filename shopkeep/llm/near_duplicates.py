@@ -35,6 +35,8 @@ BANDS, ROWS = 25, 5
 CENTRES = 12
 #: Shingles are counted in so many slots (as a power of two) to tell rare ones from frequent ones.
 SLOT_BITS = 20
+#: First factor of the permutation that is shifted.
+STEP = 0x21F0AAAD
 
 
 def _scatter(x: np.ndarray, a: int, b: int) -> np.ndarray:
@@ -50,20 +52,31 @@ def _scatter(x: np.ndarray, a: int, b: int) -> np.ndarray:
 def band_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Keys of every band for several sets laid end to end; set ``i`` starts at ``first[i]`` and isn't empty."""
     places = _scatter((shingles >> np.uint64(32)).astype(np.uint32), 0x7FEB352D, 0x846CA68B)
+    # The second permutation multiplies, folds and multiplies; after its first step a shift is a sum.
+    places *= np.uint32(STEP)
+    shifted, folded = np.empty_like(places), np.empty_like(places)
     keys = np.empty((len(first), BANDS), np.uint64)
     for band in range(BANDS):
         key = np.full(len(first), band, np.uint64)
         for row in range(ROWS):
-            shifted = places + np.uint32(band * ROWS + row)
-            key = mix(key ^ np.minimum.reduceat(_scatter(shifted, 0x21F0AAAD, 0xD35A2D97), first).astype(np.uint64))
+            np.add(places, np.uint32((band * ROWS + row) * STEP % 2**32), out=shifted)
+            np.right_shift(shifted, np.uint32(15), out=folded)
+            np.bitwise_xor(shifted, folded, out=shifted)
+            np.multiply(shifted, np.uint32(0xD35A2D97), out=shifted)
+            key = mix(key ^ np.minimum.reduceat(shifted, first).astype(np.uint64))
         keys[:, band] = key
     return keys.view(np.int64)
 
 
-def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    """The sorted distinct shingles of every text."""
+def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct shingles of all texts laid end to end, and where each text's begin (and the last one's end)."""
     hashes, _, first = windows(split_words(texts), size)
-    return [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        hashes[a:b].sort()
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    new[first[:-1][np.diff(first) > 0]] = True
+    return hashes[new], np.concatenate([[0], np.cumsum(new)])[first]
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -71,15 +84,17 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            sets = _shingle_sets(piece.column("text"), size)
-            sizes = np.array([len(s) for s in sets], np.int64)
+            shingles, first = _shingle_sets(piece.column("text"), size)
+            sizes = np.diff(first)
             full = np.flatnonzero(sizes)
-            keys: list = [None] * len(sets)
+            keys: list = [None] * len(sizes)
             if len(full):
-                first = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
-                for i, key in zip(full, band_keys(np.concatenate([sets[i] for i in full]), first)):
+                for i, key in zip(full, band_keys(shingles, first[full])):
                     keys[i] = key
-            digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+            digests = [
+                hashlib.blake2b(shingles[a:b], digest_size=16).digest() if a < b else None
+                for a, b in zip(first[:-1].tolist(), first[1:].tolist())
+            ]
             yield pa.RecordBatch.from_arrays(
                 [
                     piece.column("doc_id"),
@@ -100,10 +115,9 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            found = [s.view(np.int64) for s in _shingle_sets(piece.column("text"), size)]
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"]
-            )
+            shingles, first = _shingle_sets(piece.column("text"), size)
+            found = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), found], ["doc_id", "shingles"])
 
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id bigint, shingles array<bigint>")
 
@@ -208,11 +222,13 @@ def pairs_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame,
 
 def confirmed_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle ``sets`` have a Jaccard similarity of at least ``percent`` / 100."""
+    size_a, size_b = F.size("shingles_a"), F.size("shingles_b")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-        .filter(100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both))
+        .filter(100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
+        .filter((100 + percent) * both >= percent * (size_a + size_b))
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
 

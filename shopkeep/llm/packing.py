@@ -63,10 +63,10 @@ class Sequences:
         return number, room
 
 
-def _source_slots(docs: DataFrame) -> DataFrame:
+def _source_slots(texts: DataFrame) -> DataFrame:
     """How many texts of each source a sequence may hold: twice its share of an average sequence, rounded up."""
-    sizes = docs.groupBy("source").agg(F.count("*").alias("n"))
-    total = docs.agg(F.count("*"), F.sum(F.length("text"))).first()
+    sizes = texts.groupBy("source").agg(F.count("*").alias("n"))
+    total = texts.agg(F.count("*"), F.sum("n_chars")).first()
     per_sequence = CAPACITY * (total[0] or 0) / max(total[1] or 0, 1)
     share = F.ceil(2 * F.col("n") * min(per_sequence, CAPACITY) / max(total[0] or 0, 1))
     return sizes.filter("source is not null").select("source", F.greatest(F.lit(1), share).cast("int").alias("slots"))
@@ -82,7 +82,10 @@ def packed_sequences(docs: DataFrame, cluster: Column, merged: DataFrame | None
     goes. Null and empty texts take no room and are left out; repeated rows are
     each placed, in different sequences.
     """
-    n = F.length("text")
+    # Whole texts are read once; all that follows needs only their lengths.
+    texts = docs.select("doc_id", "source", cluster.alias("cluster"), F.length("text").alias("n_chars"))
+    texts = stored(texts, "text-lengths")
+    n = F.col("n_chars")
     rest = n % CAPACITY
     parts = F.filter(
         F.concat(
@@ -96,8 +99,8 @@ def packed_sequences(docs: DataFrame, cluster: Column, merged: DataFrame | None
         ),
         lambda p: p["length"] > 0,
     )
-    slots = _source_slots(docs)
-    rows = docs.select("doc_id", "source", cluster.alias("cluster"), F.explode(parts).alias("part"))
+    slots = _source_slots(texts)
+    rows = texts.select("doc_id", "source", "cluster", F.explode(parts).alias("part"))
     if merged is not None:
         rows = rows.join(merged, "cluster", "left").withColumn("cluster", F.coalesce("into", "cluster"))
     rows = rows.join(slots, "source", "left").select(
@@ -107,7 +110,7 @@ def packed_sequences(docs: DataFrame, cluster: Column, merged: DataFrame | None
         "cluster",
         "part.*",
     )
-    shards = max(1, math.ceil(docs.count() / SHARD_ROWS))
+    shards = max(1, math.ceil(texts.count() / SHARD_ROWS))
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)).cast("int"))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -93,7 +93,7 @@ def split_words(texts: pa.Array, separators: frozenset[int] = BLANKS, lower: boo
 
     inside = np.ones(256, bool)
     inside[list(separators)] = False
-    word = inside[data]
+    word = inside.take(data)
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]
@@ -106,7 +106,7 @@ def split_words(texts: pa.Array, separators: frozenset[int] = BLANKS, lower: boo
     symbols = _symbols.copy()
     if lower:
         symbols[65:91] = symbols[97:123]
-    return Words(data, offsets, start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets), _sums(symbols[data]))
+    return Words(data, offsets, start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets), _sums(symbols.take(data)))
 
 
 def hash_runs(hashes: np.ndarray, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:

@@ -213,6 +213,12 @@ def test_packing_places_every_character_once_and_keeps_copies_apart(docs, rows):
         assert len(set(inside)) == len(inside)
 
 
+def test_packing_reads_whole_texts_only_once(spark, docs, workdir):
+    docs.write.parquet(f"{workdir}/texts")
+    got = packed_sequences(spark.read.parquet(f"{workdir}/texts"), same_text())
+    assert got.inputFiles() and not [f for f in got.inputFiles() if workdir in f]
+
+
 def test_packing_keeps_near_copies_apart(spark, workdir):
     rng = random.Random(7)
     base = words(rng, 150)
